@@ -59,3 +59,8 @@ def last_value_kind(text: Column, key: str) -> Column:
         .when(first == "n", "null")
         .otherwise("other")
     )
+
+
+def json_string(text: Column) -> Column:
+    """A string as a quoted JSON string literal, escaped by Spark's JSON writer."""
+    return F.regexp_extract(F.to_json(F.array(text)), r"(?s)^\[(.*)\]$", 1)

@@ -104,12 +104,13 @@ def last_row(df: DataFrame) -> DataFrame:
     return df.filter(F.col("ts").isNotNull()).orderBy(*desc).limit(1)
 
 
-def episodes(scores: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
+def episodes(scores: DataFrame, threshold: float = ALERT_THRESHOLD, extra: dict[str, Column] | None = None) -> DataFrame:
     """Maximal runs of consecutive alert rows per series, with start, end, length and peak.
 
     A row below the threshold ends a run whatever the time gap.  Each onset
     marks its run with its order key; alert rows take the latest marker at or
-    before them, then runs are aggregated (partially, map-side).
+    before them, then runs are aggregated (partially, map-side).  ``extra``
+    adds aggregates over each run's rows.
     """
     timed = scores.filter(F.col("ts").isNotNull() & F.col("machine_id").isNotNull())
     bucket = hour_bucket(F.col("ts"))
@@ -127,6 +128,7 @@ def episodes(scores: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame
             F.max("ts").alias("ended"),
             F.count(F.lit(1)).alias("rows"),
             F.max("score").alias("peak_score"),
+            *[agg.alias(name) for name, agg in (extra or {}).items()],
         )
         .drop("_run")
     )

@@ -110,9 +110,12 @@ def with_decoded(messages: DataFrame) -> DataFrame:
     )
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
-    """Decode payloads into ``machine_id, value, ts, sensor_type``, keyed by record."""
-    return with_decoded(messages).select(*RECORD_KEY, "machine_id", "value", "ts", "sensor_type")
+def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Decode payloads into ``machine_id, value, ts, sensor_type``, keyed by record.
+
+    ``keep`` names input columns carried along (for example ``arrival_ts``).
+    """
+    return with_decoded(messages).select(*RECORD_KEY, "machine_id", "value", "ts", "sensor_type", *keep)
 
 
 def known_type(sensor_type: Column) -> Column:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 _B = "_bucket"
 
 
-def _key_columns(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+def key_columns(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
     """Null-safe, non-null internal key columns: (is-null flag, value or default) per key."""
     cols: dict[str, Column] = {}
     names: list[str] = []
@@ -54,7 +54,7 @@ def previous_rows(
     ``reverse=True`` the series is walked backwards: ``order`` must then be the
     descending order and the result holds the *following* rows, nearest last.
     """
-    df, kcols = _key_columns(df, keys)
+    df, kcols = key_columns(df, keys)
     df = df.withColumn(_B, bucket)
     part = [*kcols, _B]
     w = Window.partitionBy(*part).orderBy(*order)
@@ -122,7 +122,7 @@ def last_marker_at_or_before(
     Markers must increase along the series order (for example the start time of
     a run).  Buckets are combined like :func:`running_max_before`, per series.
     """
-    df, kcols = _key_columns(df, keys)
+    df, kcols = key_columns(df, keys)
     df = df.withColumn(_B, bucket)
     part = [*kcols, _B]
     w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)

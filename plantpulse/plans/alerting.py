@@ -197,3 +197,163 @@ def dashboard_summary(spark: SparkSession, root: str) -> DataFrame:
         latest.select(severity_level(F.col("score"))).scalar().alias("alert_level"),
         latest.select("ts").scalar().alias("latest_alert_ts"),
     )
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return, over the
+# tables registered as views under their names.  Tests compare jobs with it.
+_DISTINCT_SCORES = "SELECT DISTINCT ts, machine_id, sensor_type, value, prediction, score, batch_id FROM anomaly_scores"
+_SERIES_ORDER = "ts, value, score, prediction, batch_id"
+_TYPE_ORDER = "ts, machine_id NULLS FIRST, value, score, prediction, batch_id"
+_ONSETS = f"""
+  SELECT *, LAG(score) OVER (PARTITION BY {{part}} ORDER BY {_TYPE_ORDER}) AS prev FROM {{src}}
+"""
+_EPISODES = f"""
+  WITH s AS ({_DISTINCT_SCORES} WHERE ts IS NOT NULL AND machine_id IS NOT NULL),
+  f AS (SELECT *, SUM(CASE WHEN score < 0.7 THEN 1 ELSE 0 END)
+          OVER (PARTITION BY machine_id, sensor_type ORDER BY {_SERIES_ORDER} ROWS UNBOUNDED PRECEDING) AS grp
+        FROM s)
+  SELECT machine_id, sensor_type, MIN(ts) AS started, MAX(ts) AS ended, COUNT(*) AS rows, MAX(score) AS peak_score
+  FROM f WHERE score >= 0.7 GROUP BY machine_id, sensor_type, grp
+"""
+_LEVEL = "CASE WHEN score >= 0.95 THEN 'danger' WHEN score >= 0.85 THEN 'critical' ELSE 'warning' END"
+_ACTION = (
+    "CASE WHEN score >= 0.95 THEN 'Emergency stop, drain immediately' "
+    "WHEN score >= 0.85 THEN 'Urgent intervention, reduce the load' "
+    "ELSE 'Close watch, prepare an inspection' END"
+)
+_LAST_DESC = "ts DESC, machine_id DESC NULLS LAST, value DESC, score DESC, prediction DESC, batch_id DESC"
+_RESOLVED = f"""
+  WITH s AS ({_DISTINCT_SCORES} WHERE ts IS NOT NULL),
+  t AS (SELECT * FROM alert_thresholds WHERE threshold IS NOT NULL AND threshold BETWEEN 0 AND 1),
+  l1 AS (SELECT machine_id, sensor_type, arg_min(threshold, id) AS th FROM t
+         WHERE machine_id IS NOT NULL AND sensor_type IS NOT NULL GROUP BY machine_id, sensor_type),
+  l2 AS (SELECT machine_id, arg_min(threshold, id) AS th FROM t
+         WHERE machine_id IS NOT NULL AND sensor_type IS NULL GROUP BY machine_id),
+  l3 AS (SELECT sensor_type, arg_min(threshold, id) AS th FROM t
+         WHERE machine_id IS NULL AND sensor_type IS NOT NULL GROUP BY sensor_type),
+  l4 AS (SELECT arg_min(threshold, id) AS th FROM t WHERE machine_id IS NULL AND sensor_type IS NULL),
+  r AS (SELECT s.*, COALESCE(l1.th, l2.th, l3.th, (SELECT th FROM l4), 0.7) AS threshold
+        FROM s LEFT JOIN l1 ON s.machine_id = l1.machine_id AND s.sensor_type = l1.sensor_type
+        LEFT JOIN l2 ON s.machine_id = l2.machine_id LEFT JOIN l3 ON s.sensor_type = l3.sensor_type)
+"""
+
+REPAIR_DUPLICATE_SCORES_SQL = """
+SELECT ts, machine_id, sensor_type, value, prediction, score, batch_id, COUNT(*) AS copies
+FROM anomaly_scores GROUP BY ALL
+"""
+RECENT_SCORES_SQL = f"""
+WITH s AS ({_DISTINCT_SCORES})
+SELECT * FROM s WHERE ts > (SELECT MAX(ts) FROM s) - INTERVAL 5 MINUTE
+"""
+ALERT_ROWS_SQL = f"SELECT * FROM ({_DISTINCT_SCORES}) WHERE score >= 0.7"
+ALERT_ONSETS_SQL = f"""
+WITH s AS ({_DISTINCT_SCORES} WHERE ts IS NOT NULL),
+w AS ({_ONSETS.format(part="sensor_type", src="s")})
+SELECT ts, machine_id, sensor_type, value, prediction, score, batch_id FROM w
+WHERE score >= 0.7 AND (prev IS NULL OR prev < 0.7)
+"""
+ONSET_COUNTS_SQL = f"""
+WITH s AS ({_DISTINCT_SCORES}),
+r AS (SELECT * FROM s WHERE ts > (SELECT MAX(ts) FROM s) - INTERVAL 5 MINUTE),
+w AS ({_ONSETS.format(part="sensor_type", src="r")})
+SELECT sensor_type, COUNT(*) AS onsets FROM w WHERE score >= 0.7 AND (prev IS NULL OR prev < 0.7) GROUP BY sensor_type
+"""
+MACHINE_ONSET_COUNTS_SQL = f"""
+WITH s AS ({_DISTINCT_SCORES}),
+r AS (SELECT * FROM s WHERE ts > (SELECT MAX(ts) FROM s) - INTERVAL 24 HOUR),
+w AS ({_ONSETS.format(part="machine_id, sensor_type", src="r")})
+SELECT machine_id, sensor_type, COUNT(*) AS onsets, MAX(ts) AS last_onset FROM w
+WHERE score >= 0.7 AND (prev IS NULL OR prev < 0.7) GROUP BY machine_id, sensor_type
+"""
+LATEST_ALERT_SQL = f"""
+SELECT * FROM ({_DISTINCT_SCORES}) WHERE score >= 0.7 AND ts IS NOT NULL ORDER BY {_LAST_DESC} LIMIT 1
+"""
+LATEST_SCORE_SQL = f"""
+SELECT ts, machine_id, sensor_type, score,
+       CASE WHEN score < 0.4 THEN 'green' WHEN score < 0.7 THEN 'yellow' ELSE 'red' END AS band
+FROM ({_DISTINCT_SCORES}) WHERE ts IS NOT NULL ORDER BY {_LAST_DESC} LIMIT 1
+"""
+ALERT_SEVERITY_SQL = f"""
+SELECT ts, machine_id, sensor_type, value, score, batch_id, {_LEVEL} AS level, {_ACTION} AS action
+FROM ({_DISTINCT_SCORES}) WHERE score >= 0.7
+"""
+RISK_BANDS_SQL = f"""
+SELECT sensor_type, CASE WHEN score < 0.4 THEN 'green' WHEN score < 0.7 THEN 'yellow' ELSE 'red' END AS band,
+       COUNT(*) AS rows
+FROM ({_DISTINCT_SCORES}) GROUP BY ALL
+"""
+SCORE_SERIES_SQL = f"""
+SELECT ts, machine_id, sensor_type, score, 0.7 AS threshold FROM ({_DISTINCT_SCORES}) WHERE ts IS NOT NULL
+"""
+ALERT_EPISODES_SQL = _EPISODES
+TOP_ALERTING_MACHINES_SQL = f"""
+WITH e AS ({_EPISODES}),
+m AS (SELECT machine_id, COUNT(*) AS episodes, SUM(rows) AS alert_rows, MAX(peak_score) AS peak_score
+      FROM e GROUP BY machine_id)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY episodes DESC, peak_score DESC, machine_id) AS INTEGER) AS rank,
+       machine_id, episodes, alert_rows, peak_score
+FROM m ORDER BY episodes DESC, peak_score DESC, machine_id LIMIT 10
+"""
+M_OF_N_ALARMS_SQL = f"""
+WITH s AS ({_DISTINCT_SCORES} WHERE ts IS NOT NULL AND machine_id IS NOT NULL),
+f AS (SELECT *, SUM(CASE WHEN score > 0.7 THEN 1 ELSE 0 END) OVER
+        (PARTITION BY machine_id, sensor_type ORDER BY {_SERIES_ORDER} ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS hits
+      FROM s),
+g AS (SELECT *, LAG(hits) OVER (PARTITION BY machine_id, sensor_type ORDER BY {_SERIES_ORDER}) AS prev_hits FROM f)
+SELECT machine_id, sensor_type, ts, score, CAST(hits AS INTEGER) AS hits,
+       (prev_hits IS NULL OR prev_hits < 3) AS first_of_run
+FROM g WHERE hits >= 3
+"""
+RESOLVE_THRESHOLDS_SQL = f"""
+{_RESOLVED}
+SELECT ts, machine_id, sensor_type, value, score, batch_id, threshold, score >= threshold AS is_alert FROM r
+"""
+THRESHOLD_ONSETS_SQL = f"""
+{_RESOLVED},
+w AS (SELECT *, LAG(score) OVER (PARTITION BY machine_id, sensor_type ORDER BY {_SERIES_ORDER}) AS ps,
+             LAG(threshold) OVER (PARTITION BY machine_id, sensor_type ORDER BY {_SERIES_ORDER}) AS pt
+      FROM r WHERE machine_id IS NOT NULL)
+SELECT machine_id, sensor_type, ts, score, threshold FROM w WHERE score >= threshold AND (ps IS NULL OR ps < pt)
+"""
+MACHINE_HEALTH_SUMMARY_SQL = f"""
+WITH s AS ({_DISTINCT_SCORES} WHERE ts IS NOT NULL),
+r AS (SELECT machine_id, ts, score, ROW_NUMBER() OVER (PARTITION BY machine_id
+        ORDER BY ts DESC, sensor_type DESC, value DESC, score DESC, prediction DESC, batch_id DESC) AS rn FROM s),
+c AS (SELECT machine_id, COUNT(*) AS n FROM s
+      WHERE score >= 0.7 AND ts > (SELECT MAX(ts) FROM s) - INTERVAL 24 HOUR GROUP BY machine_id)
+SELECT m.machine_id, m.machine_type, m.enabled, r.ts AS last_ts, r.score AS last_score,
+       CASE WHEN r.score IS NULL THEN NULL WHEN r.score >= 0.95 THEN 'danger' WHEN r.score >= 0.85 THEN 'critical'
+            WHEN r.score >= 0.7 THEN 'warning' ELSE 'normal' END AS level,
+       COALESCE(c.n, 0) AS alerts_24h
+FROM machine_registry m LEFT JOIN r ON r.machine_id = m.machine_id AND r.rn = 1
+LEFT JOIN c ON c.machine_id = m.machine_id
+"""
+SCORE_DRIFT_SQL = f"""
+WITH s AS ({_DISTINCT_SCORES} WHERE ts IS NOT NULL AND score < 0.7),
+b AS (SELECT sensor_type, AVG(score) AS baseline FROM s GROUP BY sensor_type),
+h AS (SELECT to_timestamp(FLOOR(epoch(ts) / 3600) * 3600) AS window_start, sensor_type,
+             COUNT(*) AS rows, AVG(score) AS mean_score FROM s GROUP BY ALL)
+SELECT h.window_start, h.sensor_type, h.rows, h.mean_score, b.baseline, h.mean_score - b.baseline >= 0.1 AS drifted
+FROM h JOIN b USING (sensor_type)
+"""
+
+REFERENCE_SQL = {
+    "repair_duplicate_scores": REPAIR_DUPLICATE_SCORES_SQL,
+    "recent_scores": RECENT_SCORES_SQL,
+    "alert_rows": ALERT_ROWS_SQL,
+    "alert_onsets": ALERT_ONSETS_SQL,
+    "onset_counts": ONSET_COUNTS_SQL,
+    "machine_onset_counts": MACHINE_ONSET_COUNTS_SQL,
+    "latest_alert": LATEST_ALERT_SQL,
+    "latest_score": LATEST_SCORE_SQL,
+    "alert_severity": ALERT_SEVERITY_SQL,
+    "risk_bands": RISK_BANDS_SQL,
+    "score_series": SCORE_SERIES_SQL,
+    "alert_episodes": ALERT_EPISODES_SQL,
+    "top_alerting_machines": TOP_ALERTING_MACHINES_SQL,
+    "m_of_n_alarms": M_OF_N_ALARMS_SQL,
+    "resolve_thresholds": RESOLVE_THRESHOLDS_SQL,
+    "threshold_onsets": THRESHOLD_ONSETS_SQL,
+    "machine_health_summary": MACHINE_HEALTH_SUMMARY_SQL,
+    "score_drift": SCORE_DRIFT_SQL,
+}

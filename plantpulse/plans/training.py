@@ -292,3 +292,11 @@ def retrain_recent(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
         [(since, rows.count(), positives, train.count(), test.count(), auc)],
         "since timestamp, feature_rows bigint, positive_rows bigint, train_rows bigint, test_rows bigint, auc double",
     )
+
+
+# Reference SQL (DuckDB dialect) of the profile that needs no time parsing.
+CLASS_DISTRIBUTION_SQL = """
+SELECT label, COUNT(*) AS rows, 100.0 * COUNT(*) / SUM(COUNT(*)) OVER () AS share
+FROM training_readings GROUP BY label
+"""
+REFERENCE_SQL = {"class_distribution": CLASS_DISTRIBUTION_SQL}

@@ -25,10 +25,10 @@ def keep_enabled(readings: DataFrame, registry: DataFrame, max_rows: int = MAX_B
     an id twice.
     """
     enabled = registry.filter(F.col("enabled") == F.lit(True)).select("machine_id").distinct()
-    return readings.join(broadcast_if_small(enabled, max_rows), "machine_id", "left_semi")
+    return readings.join(broadcast_if_small(enabled, max_rows), "machine_id", "left_semi").select(*readings.columns)
 
 
 def without_registry_entry(readings: DataFrame, registry: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Readings whose machine id matches no registry row exactly; NULL ids never match."""
     ids = registry.select("machine_id").distinct()
-    return readings.join(broadcast_if_small(ids, max_rows), "machine_id", "left_anti")
+    return readings.join(broadcast_if_small(ids, max_rows), "machine_id", "left_anti").select(*readings.columns)

@@ -109,7 +109,9 @@ def clamp_readings(decoded: DataFrame, limits: dict | None = None) -> DataFrame:
     for name, (a, b) in limits.items():
         lo = F.when(st == name, F.lit(a)).otherwise(lo)
         hi = F.when(st == name, F.lit(b)).otherwise(hi)
-    clipped_value = F.when(F.isnan(v), hi).otherwise(F.least(F.greatest(v, lo), hi))
+    clipped_value = F.when(v.isNull(), F.lit(None).cast("double")).when(F.isnan(v), hi).otherwise(
+        F.least(F.greatest(v, lo), hi)
+    )
     return decoded.filter(st.isin(list(limits))).withColumns(
         {
             "value": clipped_value,

@@ -1,34 +1,49 @@
-"""Result comparison helpers: equal multisets of rows, floats within a tolerance."""
+"""Result comparison helpers: equal multisets of rows, floats within a tolerance.
+
+Rows are plain tuples (from ``collect()`` or DuckDB ``fetchall()``), so NULL
+and NaN stay distinct: NULL is ``None`` and NaN becomes the marker ``"NaN"``.
+"""
 
 from __future__ import annotations
 
+import datetime as dt
+import decimal
 import math
 
 import duckdb
 import pandas as pd
 
 
-def _norm(v):
-    if v is None:
+def norm(v):
+    if v is None or v is pd.NaT:
         return None
+    if isinstance(v, decimal.Decimal):
+        v = float(v)
     if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return v
+        return "NaN" if math.isnan(v) else v
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.to_pydatetime()
-    if hasattr(v, "item"):
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, (bytearray, memoryview)):
+        return bytes(v)
+    if hasattr(v, "item") and not isinstance(v, (bytes, str)):
         return v.item()
     return v
 
 
+def rows_of(seq) -> list[tuple]:
+    return [tuple(norm(x) for x in r) for r in seq]
+
+
 def frame_rows(pdf: pd.DataFrame) -> list[tuple]:
-    rows = []
-    for rec in pdf.itertuples(index=False):
-        rows.append(tuple(None if (not isinstance(x, (list, dict, bytes, bytearray)) and pd.isna(x)) else _norm(x) for x in rec))
-    return rows
+    return rows_of(pdf.itertuples(index=False))
+
+
+def spark_rows(df) -> list[tuple]:
+    return rows_of(tuple(r) for r in df.collect())
 
 
 def _key(row):
@@ -36,23 +51,20 @@ def _key(row):
 
 
 def assert_same_rows(got: list[tuple], want: list[tuple], rel: float = 1e-9, abs_: float = 1e-9) -> None:
+    got, want = rows_of(got), rows_of(want)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     g, w = sorted(got, key=_key), sorted(want, key=_key)
     for a, b in zip(g, w):
         assert len(a) == len(b)
         for x, y in zip(a, b):
-            if isinstance(x, float) and isinstance(y, (int, float)) and not isinstance(y, bool):
-                assert math.isclose(x, float(y), rel_tol=rel, abs_tol=abs_), (a, b)
-            elif isinstance(y, float) and isinstance(x, (int, float)) and not isinstance(x, bool):
-                assert math.isclose(float(x), y, rel_tol=rel, abs_tol=abs_), (a, b)
+            numeric = (int, float)
+            if isinstance(x, float) or isinstance(y, float):
+                assert isinstance(x, numeric) and isinstance(y, numeric), (a, b)
+                assert math.isclose(float(x), float(y), rel_tol=rel, abs_tol=abs_), (a, b)
             else:
                 assert x == y, (a, b)
 
 
-def spark_rows(df) -> list[tuple]:
-    return frame_rows(df.toPandas())
-
-
 TABLES = [
     "sensor_messages",
     "anomaly_scores",
@@ -69,6 +81,6 @@ def duckdb_rows(root: str, sql: str) -> list[tuple]:
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
-    pdf = con.execute(sql).fetchdf()
+    out = rows_of(con.execute(sql).fetchall())
     con.close()
-    return frame_rows(pdf)
+    return out

@@ -1,13 +1,14 @@
 import os
 import sys
+import time
 
 import pytest
 
+os.environ["TZ"] = "UTC"
+time.tzset()
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-from pyspark.sql import SparkSession
-
 
 def data_dir(name: str) -> str:
     """A test table folder (``sf0.001``, ``sf0.01``, ``sf0.1`` or ``odd``) under TEST_DATA_DIR."""
@@ -16,6 +17,8 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    from pyspark.sql import SparkSession
+
     s = (
         SparkSession.builder.master("local[4]")
         .appName("plantpulse-tests")

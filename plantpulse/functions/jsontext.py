@@ -43,17 +43,29 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), F.lit(False))
 
 
-def last_value_kind(text: Column, key: str) -> Column:
-    """Kind of the last top-level occurrence of ``"key":`` as one character class.
+def key_value_starts(text: Column, keys: list[str]) -> Column:
+    """Every ``"key": <first character of value>`` occurrence of the given keys, in text order.
 
-    Returns ``'string'``, ``'number'``, ``'null'`` or ``'other'``; NULL when the
-    key is absent.  Spark's struct decoding converts numbers to text for string
+    One left-to-right regex pass over the payload; pair with
+    :func:`last_value_kind` to classify each key's last occurrence.  A quote
+    inside a JSON string is escaped, so keys inside string values never match.
+    """
+    names = "|".join(keys)
+    return F.regexp_extract_all(text, F.lit(r'(?s)"(' + names + r')"\s*:\s*(.)'), 0)
+
+
+def last_value_kind(starts: Column, key: str) -> Column:
+    """Kind of the last occurrence of ``key`` in :func:`key_value_starts` output.
+
+    ``'string'``, ``'number'``, ``'null'`` or ``'other'``; NULL when the key is
+    absent.  Spark's struct decoding converts numbers to text for string
     fields and keeps an earlier value when a later duplicate fails to convert;
     this kind lets the decoder honour "mistyped is NULL, last one wins".
     """
-    first = F.regexp_extract(text, r'(?s).*"' + key + r'"\s*:\s*(.)', 1)
+    mine = F.filter(starts, lambda m: m.startswith(f'"{key}"'))
+    first = F.substring(F.element_at(mine, -1), -1, 1)
     return (
-        F.when(first == "", F.lit(None).cast("string"))
+        F.when(F.size(mine) == 0, F.lit(None).cast("string"))
         .when(first == '"', "string")
         .when(first.rlike(r"^[-0-9NI]$"), "number")
         .when(first == "n", "null")

@@ -16,6 +16,7 @@ from plantpulse.functions.jsontext import (
     JSON_OPTIONS,
     is_json_object,
     is_single_json_value,
+    key_value_starts,
     last_value_kind,
     payload_text,
 )
@@ -89,25 +90,37 @@ def with_decoded(messages: DataFrame) -> DataFrame:
     non-object or malformed payload are NULL.  A field is NULL when missing,
     null or of the wrong JSON kind (a quoted number is not a number); with
     repeated keys the last occurrence decides.
+
+    The work is layered (text; parse, checks and one scan of the keys; kinds;
+    fields) so that each parse and scan runs once per row.  The fields are
+    emitted by a one-row generator, so a later filter on them cannot be
+    pushed below and re-evaluate the parse.
     """
-    text = payload_text(F.col("payload"))
-    good = is_single_json_value(text)
-    obj = good & is_json_object(text)
-    parsed = F.from_json(text, _WIRE_SCHEMA, JSON_OPTIONS)
-
-    def typed(key: str, field: str, kind: str) -> Column:
-        return F.when(obj & (last_value_kind(text, key) == kind), parsed[field])
-
-    ts_text = typed("timestamp", "timestamp", "string")
-    return messages.withColumns(
-        {
-            "_shape": F.when(~good, "malformed").when(~obj, "not_object").otherwise("object"),
-            "machine_id": typed("machine_id", "machine_id", "string"),
-            "value": typed("valeur", "valeur", "number"),
-            "ts": parse_iso_timestamp(ts_text),
-            "sensor_type": typed("type_capteur", "type_capteur", "string"),
-        }
+    fields = [("machine_id", "machine_id", "string"), ("valeur", "value", "number"),
+              ("timestamp", "_ts_text", "string"), ("type_capteur", "sensor_type", "string")]
+    cols = messages.columns
+    text = messages.withColumn("_text", payload_text(F.col("payload")))
+    checked = text.select(
+        *cols,
+        is_single_json_value(F.col("_text")).alias("_good"),
+        is_json_object(F.col("_text")).alias("_obj"),
+        F.from_json(F.col("_text"), _WIRE_SCHEMA, JSON_OPTIONS).alias("_parsed"),
+        key_value_starts(F.col("_text"), [key for key, _, _ in fields]).alias("_starts"),
+    )
+    kinds = checked.select(
+        *cols, "_good", "_obj", "_parsed",
+        *[last_value_kind(F.col("_starts"), key).alias(f"_kind_{key}") for key, _, _ in fields],
+    )
+    obj = F.col("_good") & F.col("_obj")
+    row = F.struct(
+        F.when(~F.col("_good"), "malformed").when(~obj, "not_object").otherwise("object").alias("_shape"),
+        *[
+            F.when(obj & (F.col(f"_kind_{key}") == kind), F.col("_parsed")[key]).alias(name)
+            for key, name, kind in fields
+        ],
     )
+    typed = kinds.select(*cols, F.inline(F.array(row)))
+    return typed.withColumn("ts", parse_iso_timestamp(F.col("_ts_text"))).drop("_ts_text")
 
 
 def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -115,7 +128,8 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
 
     ``keep`` names input columns carried along (for example ``arrival_ts``).
     """
-    return with_decoded(messages).select(*RECORD_KEY, "machine_id", "value", "ts", "sensor_type", *keep)
+    narrow = messages.select(*RECORD_KEY, "payload", *[c for c in keep if c not in RECORD_KEY])
+    return with_decoded(narrow).select(*RECORD_KEY, "machine_id", "value", "ts", "sensor_type", *keep)
 
 
 def known_type(sensor_type: Column) -> Column:

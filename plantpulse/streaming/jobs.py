@@ -145,21 +145,38 @@ def clean_readings_stream(spark: SparkSession, root: str) -> DataFrame:
     return _read_sink(spark, paths, schemas.READINGS)
 
 
-def kpi_stream(decoded: DataFrame, width: str = "1 minute", delay: str = KPI_DELAY) -> DataFrame:
+def kpi_stream(readings: DataFrame, width: str = "1 minute", delay: str = KPI_DELAY) -> DataFrame:
     """Windowed fleet means under a lateness allowance; each window is emitted once, when closed.
 
-    Takes the decoded stream: the watermark is on ``ts``, and stored copies of a
-    record (same ``ts``) collapse under that same watermark.
+    ``readings`` is a stream of distinct clean readings (for example the clean
+    readings table read as a stream); the watermark is on ``ts``.
+    """
+    timed = readings.filter(F.col("ts").isNotNull()).withWatermark("ts", delay)
+    return kpi.window_kpi(timed, width)
+
+
+def kpi_stream_from_decoded(decoded: DataFrame, width: str = "1 minute", delay: str = KPI_DELAY) -> DataFrame:
+    """KPI windows straight from the decoded stream, sharing it with the other live queries.
+
+    One query may hold one watermark, so stored copies of a record (same
+    ``ts``) collapse under the event-time watermark here.
     """
     timed = ingest.filter_valid(decoded).filter(F.col("ts").isNotNull()).withWatermark("ts", delay)
     return kpi.window_kpi(timed.dropDuplicatesWithinWatermark(ingest.RECORD_KEY), width)
 
 
 def stream_minute_kpis(spark: SparkSession, root: str) -> DataFrame:
-    """Run the KPI stream over the archive and return the closed windows it appended."""
+    """Clean the archive into the readings table, stream that table into KPI windows.
+
+    Both queries append through the file sink; the KPI query reads only
+    committed readings files, in arrival order, and returns the closed windows.
+    """
     pin_utc(spark)
+    clean_paths = StreamPaths.new(spark, "clean_readings")
+    await_all(start_clean_readings(clean_stream(spark, root), clean_paths))
+    readings = spark.readStream.schema(schemas.READINGS).parquet(clean_paths.output)
     paths = StreamPaths.new(spark, "minute_kpis")
-    await_all(_file_sink(kpi_stream(decoded_stream(spark, root)), paths, "minute_kpis", None))
+    await_all(_file_sink(kpi_stream(readings), paths, "minute_kpis", None))
     return spark.read.parquet(paths.output).select(
         "window_start", "sensor_type", "mean_value", "unit", "readings"
     )
@@ -385,7 +402,7 @@ def start_pipeline(spark: SparkSession, root: str, model, trigger: dict | None =
     out = {}
     for name, df, trig in [
         ("clean_readings", readings.drop("arrival_ts"), trigger),
-        ("minute_kpis", kpi_stream(decoded), trigger),
+        ("minute_kpis", kpi_stream_from_decoded(decoded), trigger),
         ("scores", score_stream(readings, model), trigger),
     ]:
         paths = StreamPaths.new(spark, f"live_{name}")

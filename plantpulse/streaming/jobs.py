@@ -129,7 +129,7 @@ def start_clean_readings(df: DataFrame, paths: StreamPaths, trigger: dict | None
 def relay_sensor_messages(spark: SparkSession, root: str) -> DataFrame:
     """Forward well-formed messages of the accepted topics into one output stream."""
     pin_utc(spark)
-    fwd = ingest.drop_malformed(accepted_stream(spark, root)).select(
+    fwd = ingest.drop_malformed(distinct_stream(accepted_stream(spark, root))).select(
         "msg_partition", "msg_offset", "topic", "msg_key", "payload"
     )
     paths = StreamPaths.new(spark, "relay")

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from plantpulse.functions.jsontext import (
     JSON_OPTIONS,
-    is_json_object,
     is_single_json_value,
     key_value_starts,
     last_value_kind,
@@ -91,31 +90,41 @@ def with_decoded(messages: DataFrame) -> DataFrame:
     null or of the wrong JSON kind (a quoted number is not a number); with
     repeated keys the last occurrence decides.
 
-    The work is layered (text; parse, checks and one scan of the keys; kinds;
-    fields) so that each parse and scan runs once per row.  The fields are
-    emitted by a one-row generator, so a later filter on them cannot be
-    pushed below and re-evaluate the parse.
+    One parse serves both checks and fields: ``[payload]`` read as an array of
+    reading structs is non-NULL with one non-NULL element exactly when the
+    payload is one well-formed JSON object.  Only the other payloads are parsed
+    again, lazily, to tell non-objects from malformed text.  The work is layered
+    so each parse and scan runs once per row, and the fields are emitted by a
+    one-row generator, so a later filter on them cannot be pushed below and
+    re-evaluate the parse.
     """
     fields = [("machine_id", "machine_id", "string"), ("valeur", "value", "number"),
               ("timestamp", "_ts_text", "string"), ("type_capteur", "sensor_type", "string")]
     cols = messages.columns
     text = messages.withColumn("_text", payload_text(F.col("payload")))
-    checked = text.select(
+    wrapped = F.concat(F.lit("["), F.col("_text"), F.lit("]"))
+    parsed = text.select(*cols, "_text", F.from_json(wrapped, f"array<struct<{_WIRE_SCHEMA}>>", JSON_OPTIONS).alias("_arr"))
+    obj = F.coalesce((F.size("_arr") == 1) & F.get(F.col("_arr"), 0).isNotNull(), F.lit(False))
+    checked = parsed.select(
         *cols,
-        is_single_json_value(F.col("_text")).alias("_good"),
-        is_json_object(F.col("_text")).alias("_obj"),
-        F.from_json(F.col("_text"), _WIRE_SCHEMA, JSON_OPTIONS).alias("_parsed"),
-        key_value_starts(F.col("_text"), [key for key, _, _ in fields]).alias("_starts"),
+        "_text",
+        obj.alias("_obj"),
+        F.get(F.col("_arr"), 0).alias("_parsed"),
+        F.when(obj, key_value_starts(F.col("_text"), [key for key, _, _ in fields])).alias("_starts"),
     )
     kinds = checked.select(
-        *cols, "_good", "_obj", "_parsed",
+        *cols, "_text", "_obj", "_parsed",
         *[last_value_kind(F.col("_starts"), key).alias(f"_kind_{key}") for key, _, _ in fields],
     )
-    obj = F.col("_good") & F.col("_obj")
+    shape = (
+        F.when(F.col("_obj"), "object")
+        .when(is_single_json_value(F.col("_text")), "not_object")
+        .otherwise("malformed")
+    )
     row = F.struct(
-        F.when(~F.col("_good"), "malformed").when(~obj, "not_object").otherwise("object").alias("_shape"),
+        shape.alias("_shape"),
         *[
-            F.when(obj & (F.col(f"_kind_{key}") == kind), F.col("_parsed")[key]).alias(name)
+            F.when(F.col("_obj") & (F.col(f"_kind_{key}") == kind), F.col("_parsed")[key]).alias(name)
             for key, name, kind in fields
         ],
     )
@@ -127,6 +136,7 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     """Decode payloads into ``machine_id, value, ts, sensor_type``, keyed by record.
 
     ``keep`` names input columns carried along (for example ``arrival_ts``).
+    The shape check is not needed here and is pruned from the plan.
     """
     narrow = messages.select(*RECORD_KEY, "payload", *[c for c in keep if c not in RECORD_KEY])
     return with_decoded(narrow).select(*RECORD_KEY, "machine_id", "value", "ts", "sensor_type", *keep)

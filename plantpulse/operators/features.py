@@ -109,5 +109,5 @@ def lookahead_labels(training: DataFrame, k: int = 5) -> DataFrame:
     """Each timed training row with the label of the row ``k`` places later in its series."""
     rows = training_rows(training).filter(F.col("ts").isNotNull())
     reverse = [F.col("ts").desc(), F.col("value").desc_nulls_last()]
-    ahead = previous_rows(rows, SERIES, reverse, ["label"], k, -hour_bucket(F.col("ts")), reverse=False)
+    ahead = previous_rows(rows, SERIES, reverse, ["label"], k, -hour_bucket(F.col("ts")))
     return ahead.select(*SERIES, "ts", "value", "label", lag_of("_prev", "label", k).alias("label_ahead"))

@@ -3,15 +3,16 @@
 A window ``partitionBy(series).orderBy(time)`` sorts each series in a single
 task, and one machine may send a third of all messages.  These helpers
 partition by ``(series, time bucket)`` instead, so a hot series spreads over
-many tasks, and repair the rows near each bucket start with a small *carry*:
-the last ``n`` rows of the series before the bucket.  The carry is built from
-per-bucket tails (at most ``n`` rows per bucket) and a window over buckets,
-which is tiny next to the data; it is joined back on the window's own
-partitioning, so the big side is shuffled once.
-
-Results are exact: a bucket's first ``n`` rows see the true previous rows of
-the series, whatever the bucket width.  The bucket must be non-decreasing in
-the series order (a truncation of its leading time column).
+many tasks, and repair the first ``n`` rows of each bucket, whose lookback
+crosses into earlier buckets.
+
+The repair is exact and small: every row between a bucket's head row and its
+``n`` true predecessors is itself among the first or last ``n`` rows of some
+bucket.  So a second window over only those *boundary* rows (at most ``2n``
+per bucket), partitioned by series and ordered by (bucket, order), gives the
+heads their true lookback.  Both branches read the same shuffle of the data.
+The bucket must be non-decreasing in the series order (a truncation of its
+leading time column).
 """
 
 from __future__ import annotations
@@ -45,42 +46,30 @@ def previous_rows(
     n: int,
     bucket: Column,
     out: str = "_prev",
-    reverse: bool = False,
 ) -> DataFrame:
     """Add ``out``: the up-to-``n`` rows before each row in its series, oldest first.
 
     ``out`` is an array of structs of ``fields``; element ``-1`` is the row just
-    before.  ``keys`` may be NULL (NULL forms its own series).  With
-    ``reverse=True`` the series is walked backwards: ``order`` must then be the
-    descending order and the result holds the *following* rows, nearest last.
+    before.  ``keys`` may be NULL (NULL forms its own series).  To look ahead
+    instead, pass the descending order and a bucket that grows along it (for
+    example the negated time bucket).
     """
     df, kcols = key_columns(df, keys)
     df = df.withColumn(_B, bucket)
-    part = [*kcols, _B]
-    w = Window.partitionBy(*part).orderBy(*order)
+    w = Window.partitionBy(*kcols, _B).orderBy(*order)
     row = F.struct(*[F.col(f) for f in fields])
-    df = df.withColumns(
+    main = df.withColumns(
         {
             "_rn": F.row_number().over(w),
             "_cnt": F.count(F.lit(1)).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
             "_in": F.collect_list(row).over(w.rowsBetween(-n, -1)),
         }
     )
-    tails = (
-        df.filter(F.col("_rn") > F.col("_cnt") - n)
-        .groupBy(*part)
-        .agg(F.array_sort(F.collect_list(F.struct(F.col("_rn"), row.alias("r")))).alias("_t"))
-        .select(*part, F.transform("_t", lambda x: x["r"]).alias("_t"))
-    )
-    bucket_order = F.col(_B).desc() if reverse else F.col(_B).asc()
-    wb = Window.partitionBy(*kcols).orderBy(bucket_order).rowsBetween(-n, -1)
-    carry = tails.select(*part, F.flatten(F.collect_list("_t").over(wb)).alias("_carry"))
-    joined = df.join(carry, on=part, how="left")
-    full = F.concat(F.coalesce(F.col("_carry"), F.array().cast(joined.schema["_in"].dataType)), F.col("_in"))
-    size = F.size(full)
-    last_n = F.when(size > n, F.slice(full, size - n + 1, F.lit(n))).otherwise(full)
-    result = joined.withColumn(out, F.when(F.col("_rn") <= n, last_n).otherwise(F.col("_in")))
-    return result.drop(*kcols, _B, "_rn", "_cnt", "_in", "_carry")
+    inner = main.filter(F.col("_rn") > n).withColumn(out, F.col("_in"))
+    boundary = main.filter((F.col("_rn") <= n) | (F.col("_rn") > F.col("_cnt") - n))
+    wk = Window.partitionBy(*kcols).orderBy(F.col(_B), *order).rowsBetween(-n, -1)
+    heads = boundary.withColumn(out, F.collect_list(row).over(wk)).filter(F.col("_rn") <= n)
+    return inner.unionByName(heads).drop(*kcols, _B, "_rn", "_cnt", "_in")
 
 
 def lag_of(prev: str, field: str, k: int) -> Column:

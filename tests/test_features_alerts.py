@@ -116,3 +116,18 @@ def test_m_of_n_and_episodes(spark):
     assert alarms == [(0.8, 3, True), (0.9, 4, False), (0.2, 3, False), (0.75, 3, True)]
     eps = sorted((r.rows, r.peak_score) for r in alerts.episodes(s).collect())
     assert eps == [(2, 0.75), (2, 0.8), (2, 0.9)]
+
+
+def test_alert_card_texts(spark):
+    from plantpulse.plans.alerting import alert_card
+
+    rows = [
+        (T0, "m1", "temperature", 95.08000183105469, 1.0, 0.7, 1),
+        (T0, "m2", "vibration", 1.245, 1.0, 0.955, 1),
+        (T0, "m3", "vibration", 2.0, 1.0, 0.85, 1),
+    ]
+    df = spark.createDataFrame(rows, ANOMALY_SCORES)
+    got = {r.machine_id: (r.sensor_label, r.value_text, r.score_text, r.level) for r in alert_card(df).collect()}
+    assert got["m1"] == ("TEMPERATURE", "95.08°C", "0.70", "warning")
+    assert got["m2"] == ("VIBRATION", "1.25 mm/s", "0.96", "danger")
+    assert got["m3"] == ("VIBRATION", "2.0 mm/s", "0.85", "critical")

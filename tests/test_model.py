@@ -66,3 +66,15 @@ def test_tune_model_chooses_one(spark):
     assert len(rows) == 6 and sum(r.chosen for r in rows) == 1
     best = max(rows, key=lambda r: (r.auc, -r.trees, -r.depth))
     assert [r for r in rows if r.chosen][0] == best
+
+
+def test_training_export_reads_back_unchanged(spark):
+    from plantpulse.sources.messages import read_training_set
+
+    root = data_dir(ROOT)
+    lines = training.export_training_set(spark, root)
+    path = spark.conf.get("spark.checkpoint.dir") + "/roundtrip"
+    lines.write.text(path)
+    back = read_training_set(spark, path)
+    orig = spark.read.parquet(f"{root}/training_readings.parquet")
+    assert_same_rows(spark_rows(back), spark_rows(orig))

@@ -60,3 +60,33 @@ def test_stream_scores_equal_batch_scores(spark):
     got = spark_rows(jobs.stream_scores(spark, root))
     want = spark_rows(training.score_readings(spark, root))
     assert_same_rows(got, want, rel=1e-9, abs_=1e-9)
+
+
+def test_watermark_drops_late_row_and_withholds_open_window(spark, tmp_path):
+    import datetime as dt
+    import os
+
+    from plantpulse.schemas import READINGS
+
+    # made-up readings, one file per micro-batch in this order (times are mm:ss after 10:00)
+    t0 = dt.datetime(2026, 3, 2, 10, 0, 0)
+    batches = [[(10, 90.0), (50, 100.0)], [(100, 110.0)], [(105, 120.0)], [(20, 40.0), (180, 95.0)]]
+    src = tmp_path / "readings"
+    src.mkdir()
+    offset = 0
+    for i, rows in enumerate(batches):
+        data = []
+        for sec, v in rows:
+            data.append((0, offset, "m1", v, t0 + dt.timedelta(seconds=sec), "temperature"))
+            offset += 1
+        folder = tmp_path / f"b{i}"
+        spark.createDataFrame(data, READINGS).coalesce(1).write.parquet(str(folder))
+        part = [f for f in os.listdir(folder) if f.startswith("part-")][0]
+        target = src / f"part-{i}.parquet"
+        os.rename(folder / part, target)
+        os.utime(target, (1_000_000 + i * 10, 1_000_000 + i * 10))
+    stream = spark.readStream.schema(READINGS).option("maxFilesPerTrigger", "1").parquet(str(src))
+    paths = jobs.StreamPaths(str(tmp_path / "out"), str(tmp_path / "ck"))
+    jobs.await_all(jobs._file_sink(jobs.kpi_stream(stream), paths, "watermark_case", None))
+    got = sorted((r.window_start.minute, r.mean_value, r.readings) for r in spark.read.parquet(paths.output).collect())
+    assert got == [(0, 95.0, 2), (1, 115.0, 2)]

@@ -65,15 +65,17 @@ def onsets(
     by: Sequence[str] = ("sensor_type",),
     order: Sequence[Column] | None = None,
     threshold: float = ALERT_THRESHOLD,
+    distinct: bool = False,
 ) -> DataFrame:
     """Rising edges: score at or above the threshold, previous score absent or below it.
 
     Partitions are ``by`` (sensor type alone by default, so machines
-    interleave); rows without a time are left out.
+    interleave); rows without a time are left out.  ``distinct=True`` counts
+    exact repeats once within the same shuffle.
     """
     order = list(order) if order is not None else type_order()
     timed = scores.filter(F.col("ts").isNotNull())
-    prev = previous_rows(timed, list(by), order, ["score"], 1, hour_bucket(F.col("ts")))
+    prev = previous_rows(timed, list(by), order, ["score"], 1, hour_bucket(F.col("ts")), distinct=distinct)
     prev_score = lag_of("_prev", "score", 1)
     return prev.filter((F.col("score") >= threshold) & (prev_score.isNull() | (prev_score < threshold))).drop("_prev")
 
@@ -104,7 +106,9 @@ def last_row(df: DataFrame) -> DataFrame:
     return df.filter(F.col("ts").isNotNull()).orderBy(*desc).limit(1)
 
 
-def episodes(scores: DataFrame, threshold: float = ALERT_THRESHOLD, extra: dict[str, Column] | None = None) -> DataFrame:
+def episodes(
+    scores: DataFrame, threshold: float = ALERT_THRESHOLD, extra: dict[str, Column] | None = None, distinct: bool = False
+) -> DataFrame:
     """Maximal runs of consecutive alert rows per series, with start, end, length and peak.
 
     A row below the threshold ends a run whatever the time gap.  Each onset
@@ -114,7 +118,7 @@ def episodes(scores: DataFrame, threshold: float = ALERT_THRESHOLD, extra: dict[
     """
     timed = scores.filter(F.col("ts").isNotNull() & F.col("machine_id").isNotNull())
     bucket = hour_bucket(F.col("ts"))
-    prev = previous_rows(timed, SERIES, series_order(), ["score"], 1, bucket)
+    prev = previous_rows(timed, SERIES, series_order(), ["score"], 1, bucket, distinct=distinct)
     prev_score = lag_of("_prev", "score", 1)
     is_alert = F.col("score") >= threshold
     onset = is_alert & (prev_score.isNull() | (prev_score < threshold))
@@ -148,14 +152,16 @@ def top_machines(episode_rows: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def m_of_n_alarms(scores: DataFrame, m: int = 3, n: int = 5, threshold: float = ALERT_THRESHOLD) -> DataFrame:
+def m_of_n_alarms(
+    scores: DataFrame, m: int = 3, n: int = 5, threshold: float = ALERT_THRESHOLD, distinct: bool = False
+) -> DataFrame:
     """Rows where at least ``m`` of the last ``n`` scores (itself included) are strictly above the threshold.
 
     ``first_of_run`` is true when the previous row of the series was no alarm.
     """
     timed = scores.filter(F.col("ts").isNotNull() & F.col("machine_id").isNotNull())
     flagged = timed.withColumn("_hit", (F.col("score") > threshold).cast("int"))
-    prev = previous_rows(flagged, SERIES, series_order(), ["_hit"], n, hour_bucket(F.col("ts")))
+    prev = previous_rows(flagged, SERIES, series_order(), ["_hit"], n, hour_bucket(F.col("ts")), distinct=distinct)
     lag = [F.coalesce(lag_of("_prev", "_hit", k), F.lit(0)) for k in range(1, n + 1)]
     hits = F.col("_hit") + sum(lag[: n - 1], F.lit(0))
     prev_exists = F.size("_prev") >= 1

@@ -46,16 +46,22 @@ def previous_rows(
     n: int,
     bucket: Column,
     out: str = "_prev",
+    distinct: bool = False,
 ) -> DataFrame:
     """Add ``out``: the up-to-``n`` rows before each row in its series, oldest first.
 
     ``out`` is an array of structs of ``fields``; element ``-1`` is the row just
     before.  ``keys`` may be NULL (NULL forms its own series).  To look ahead
     instead, pass the descending order and a bucket that grows along it (for
-    example the negated time bucket).
+    example the negated time bucket).  ``distinct=True`` first counts exactly
+    repeated rows once, inside the (series, bucket) partitioning the window
+    needs, so the data is shuffled once for both.
     """
+    original = df.columns
     df, kcols = key_columns(df, keys)
     df = df.withColumn(_B, bucket)
+    if distinct:
+        df = df.repartition(*kcols, _B).dropDuplicates([*original, *kcols, _B])
     w = Window.partitionBy(*kcols, _B).orderBy(*order)
     row = F.struct(*[F.col(f) for f in fields])
     main = df.withColumns(

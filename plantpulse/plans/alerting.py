@@ -21,6 +21,12 @@ def _scores(spark: SparkSession, root: str) -> DataFrame:
     return alerts.distinct_scores(read_table(spark, root, "anomaly_scores"))
 
 
+def _stored_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Stored rows, repeats included, for operators that count repeats once in their own shuffle."""
+    pin_utc(spark)
+    return read_table(spark, root, "anomaly_scores").select(*alerts.SCORE_COLUMNS)
+
+
 def repair_duplicate_scores(spark: SparkSession, root: str) -> DataFrame:
     """One row per distinct stored score row with its number of copies, written as a new table."""
     pin_utc(spark)
@@ -41,7 +47,7 @@ def alert_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def alert_onsets(spark: SparkSession, root: str) -> DataFrame:
     """Rising edges of alerts per sensor type (machines interleaved)."""
-    return alerts.onsets(_scores(spark, root)).select(*alerts.SCORE_COLUMNS)
+    return alerts.onsets(_stored_scores(spark, root), distinct=True).select(*alerts.SCORE_COLUMNS)
 
 
 def onset_counts(spark: SparkSession, root: str, lookback: str = "5 minutes") -> DataFrame:
@@ -111,19 +117,19 @@ def score_series(spark: SparkSession, root: str, threshold: float = alerts.ALERT
 
 def alert_episodes(spark: SparkSession, root: str) -> DataFrame:
     """Runs of consecutive alert rows per series."""
-    return alerts.episodes(_scores(spark, root)).select(
+    return alerts.episodes(_stored_scores(spark, root), distinct=True).select(
         "machine_id", "sensor_type", "started", "ended", "rows", "peak_score"
     )
 
 
 def top_alerting_machines(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The machines with the most alert episodes."""
-    return alerts.top_machines(alerts.episodes(_scores(spark, root)), k)
+    return alerts.top_machines(alerts.episodes(_stored_scores(spark, root), distinct=True), k)
 
 
 def m_of_n_alarms(spark: SparkSession, root: str) -> DataFrame:
     """Confirmed 3-of-5 alarms per series."""
-    return alerts.m_of_n_alarms(_scores(spark, root))
+    return alerts.m_of_n_alarms(_stored_scores(spark, root), distinct=True)
 
 
 def resolve_thresholds(spark: SparkSession, root: str) -> DataFrame:

@@ -45,14 +45,16 @@ def _recurrence(values: np.ndarray, alpha: np.ndarray, start: float) -> np.ndarr
     return out
 
 
-def smooth_series(readings: DataFrame, order: list[str], bucket_seconds: int = 3600) -> DataFrame:
+def smooth_series(readings: DataFrame, order: list[str], bucket_seconds: int = 6 * 3600) -> DataFrame:
     """Exponential smoothing per (machine, sensor type): ``s = (1 - a) * s_prev + a * x``.
 
     The first reading of a series seeds ``s`` with its own value.  The
-    recurrence is affine, so each (series, hour) group is reduced to its effect
-    ``s_out = (1 - a)^m * s_in + L``; a pass over the small table of hours
-    chains those effects per series, and a last pass replays each hour exactly
-    from its incoming state.  No task ever holds more than one series-hour.
+    recurrence is affine, so each (series, bucket) group is reduced to its
+    effect ``s_out = (1 - a)^m * s_in + L``; a pass over the small table of
+    buckets chains those effects per series, and a last pass replays each
+    bucket exactly from its incoming state.  No task ever holds more than one
+    series-bucket (six hours by default: about 11,000 rows at one reading per
+    two seconds).
     Needs columns ``value``, ``alpha`` and the ``order`` columns.
     """
     df, kcols = key_columns(readings, ["machine_id", "sensor_type"])

@@ -38,11 +38,6 @@ def is_single_json_value(text: Column) -> Column:
     return F.coalesce(F.size(wrapped) == 1, F.lit(False))
 
 
-def is_json_object(text: Column) -> Column:
-    """True when the (well-formed) text is a JSON object."""
-    return F.coalesce(F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), F.lit(False))
-
-
 def key_value_starts(text: Column, keys: list[str]) -> Column:
     """Every ``"key": <first character of value>`` occurrence of the given keys, in text order.
 

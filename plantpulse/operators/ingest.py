@@ -31,17 +31,9 @@ VALID_RANGES = {"temperature": (30.0, 150.0), "vibration": (0.0, 5.0)}
 
 _WIRE_SCHEMA = "machine_id string, valeur double, timestamp string, type_capteur string"
 
-# Outcomes of validation, in the order the checks apply.
-OUTCOMES = [
-    "bad_topic",
-    "malformed",
-    "not_object",
-    "unknown_type",
-    "no_value",
-    "out_of_range",
-    "accepted_no_time",
-    "accepted",
-]
+# Outcomes of validation that keep the reading (the checks apply in the order of
+# with_outcome: bad_topic, malformed, not_object, unknown_type, no_value,
+# out_of_range, then accepted_no_time or accepted).
 ACCEPTED_OUTCOMES = ("accepted", "accepted_no_time")
 
 

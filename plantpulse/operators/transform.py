@@ -10,6 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plantpulse.functions.display import round_half_up, shortest_decimal
 from plantpulse.functions.jsontext import json_string
 from plantpulse.operators.joins import broadcast_if_small
 from plantpulse.operators.sequence import key_columns
@@ -134,7 +135,7 @@ def encode_readings(readings: DataFrame, site: str = "plant1") -> DataFrame:
     suffix = F.lit(None).cast("string")
     for name, s in TOPIC_SUFFIX.items():
         suffix = F.when(F.col("sensor_type") == name, F.lit(s)).otherwise(suffix)
-    value_text = F.round(F.col("value"), 2).cast("string")
+    value_text = shortest_decimal(round_half_up(F.col("value"), 2))
     ts_text = F.date_format(F.col("ts"), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     payload = F.concat(
         F.lit('{"machine_id": '),

@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantpulse.functions.display import severity_action, severity_level, two_decimals, unit
+from plantpulse.functions.display import (
+    round_half_up,
+    severity_action,
+    severity_level,
+    shortest_decimal,
+    two_decimals,
+    unit,
+)
 from plantpulse.operators import alerts
 from plantpulse.operators.kpi import hourly_quantiles
 from plantpulse.session import pin_utc
@@ -79,7 +86,7 @@ def latest_score(spark: SparkSession, root: str) -> DataFrame:
 def alert_card(latest: DataFrame) -> DataFrame:
     """Display card of an alert row: labels, texts, level and action."""
     value_text = F.concat(
-        F.round(F.col("value"), 2).cast("string"),
+        shortest_decimal(round_half_up(F.col("value"), 2)),
         F.when(F.col("sensor_type") == "temperature", F.lit("°C")).otherwise(F.concat(F.lit(" "), unit(F.col("sensor_type")))),
     )
     return latest.select(

@@ -8,9 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-# Fields of a sensor message payload, as the sensors publish them.
-WIRE_FIELDS = ["machine_id", "valeur", "timestamp", "type_capteur"]
-
 SENSOR_MESSAGES = T.StructType(
     [
         T.StructField("msg_offset", T.LongType()),

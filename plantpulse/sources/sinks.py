@@ -64,7 +64,3 @@ def _committed(spark: SparkSession, folder: str) -> bool:
     p = jvm.org.apache.hadoop.fs.Path(folder + "/_SUCCESS")
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
-
-def write_json_lines(lines: DataFrame, path: str) -> None:
-    """Write a one-column text DataFrame as JSON Lines, replacing the previous export."""
-    lines.write.mode("overwrite").text(path)

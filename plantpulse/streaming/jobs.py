@@ -30,6 +30,7 @@ from plantpulse.operators.features import LAGS, SLOPES
 from plantpulse.operators.joins import keep_enabled
 from plantpulse.plans.training import trained_model
 from plantpulse.session import pin_utc, run_dir
+from plantpulse.sources.messages import read_messages, write_messages
 from plantpulse.sources.sinks import batch_appender, read_batches
 from plantpulse.sources.tables import read_table, read_table_stream
 from plantpulse.streaming import state as st
@@ -82,7 +83,10 @@ def distinct_stream(messages: DataFrame) -> DataFrame:
 
 def accepted_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Messages of the accepted topics, read as a stream (copies not yet collapsed)."""
-    return ingest.filter_topics(read_table_stream(spark, root, "sensor_messages", max_files_per_trigger))
+    options = {"pathGlobFilter": "sensor_messages.parquet"}
+    if max_files_per_trigger:
+        options["maxFilesPerTrigger"] = str(max_files_per_trigger)
+    return ingest.filter_topics(read_messages(spark, "parquet", options, root))
 
 
 def decoded_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -133,7 +137,7 @@ def relay_sensor_messages(spark: SparkSession, root: str) -> DataFrame:
         "msg_partition", "msg_offset", "topic", "msg_key", "payload"
     )
     paths = StreamPaths.new(spark, "relay")
-    await_all(_file_sink(fwd, paths, "relay", None))
+    await_all(write_messages(fwd, paths.checkpoint, "parquet", path=paths.output))
     return spark.read.parquet(paths.output)
 
 
@@ -392,18 +396,22 @@ def stream_onset_alerts(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(paths.output)
 
 
-def start_pipeline(spark: SparkSession, root: str, model, trigger: dict | None = None) -> dict[str, tuple]:
+def start_pipeline(spark: SparkSession, root: str, model, continuous: bool = False) -> dict[str, tuple]:
     """Start clean readings, minute KPIs and scores as three queries on one decoded stream.
 
-    Returns ``{name: (query, paths)}``; await them with :func:`await_all`.
+    By default each query drains what is available and stops; ``continuous``
+    keeps them running, scoring every two seconds.  Returns
+    ``{name: (query, paths)}``; await them with :func:`await_all`.
     """
     decoded = decoded_stream(spark, root)
     readings = clean_from_decoded(decoded, keep_arrival=True)
+    live = {"processingTime": "0 seconds"} if continuous else None
+    scoring = {"processingTime": SCORING_EVERY} if continuous else None
     out = {}
     for name, df, trig in [
-        ("clean_readings", readings.drop("arrival_ts"), trigger),
-        ("minute_kpis", kpi_stream_from_decoded(decoded), trigger),
-        ("scores", score_stream(readings, model), trigger),
+        ("clean_readings", readings.drop("arrival_ts"), live),
+        ("minute_kpis", kpi_stream_from_decoded(decoded), live),
+        ("scores", score_stream(readings, model), scoring),
     ]:
         paths = StreamPaths.new(spark, f"live_{name}")
         out[name] = (_file_sink(df, paths, f"live_{name}", trig), paths)

@@ -209,3 +209,33 @@ def drop_malformed(messages: DataFrame) -> DataFrame:
 def malformed_messages(messages: DataFrame) -> DataFrame:
     """Records whose payload is not well formed, with reason ``not_utf8`` or ``not_json``."""
     return messages.withColumn("reason", malformed_reason(F.col("payload"))).filter(F.col("reason").isNotNull())
+
+
+# Machine status topics of site plant1: plant1/<one level>/status.
+STATUS_TOPICS = r"^plant1/[^/]*/status\z"
+_STATUS_SCHEMA = "machine_id string, state string"
+
+
+def decode_status(messages: DataFrame) -> DataFrame:
+    """Status messages (``{"machine_id", "state"}``) of the status topics, decoded.
+
+    Same rules as readings: one well-formed JSON object, fields of the wrong
+    kind are NULL and the last repeated key wins.  Keeps ``arrival_ts``.
+    """
+    st = messages.filter(accepted_topic(F.col("topic"), STATUS_TOPICS)).select(*RECORD_KEY, "payload", "arrival_ts")
+    text = st.withColumn("_text", payload_text(F.col("payload")))
+    wrapped = F.concat(F.lit("["), F.col("_text"), F.lit("]"))
+    parsed = text.withColumn("_arr", F.from_json(wrapped, f"array<struct<{_STATUS_SCHEMA}>>", JSON_OPTIONS))
+    obj = F.coalesce((F.size("_arr") == 1) & F.get(F.col("_arr"), 0).isNotNull(), F.lit(False))
+    checked = parsed.select(
+        *RECORD_KEY, "arrival_ts", obj.alias("_obj"), F.get(F.col("_arr"), 0).alias("_p"),
+        F.when(obj, key_value_starts(F.col("_text"), ["machine_id", "state"])).alias("_starts"),
+    )
+    return checked.select(
+        *RECORD_KEY,
+        "arrival_ts",
+        *[
+            F.when(F.col("_obj") & (last_value_kind(F.col("_starts"), k) == "string"), F.col("_p")[k]).alias(k)
+            for k in ["machine_id", "state"]
+        ],
+    )

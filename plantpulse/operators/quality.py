@@ -72,3 +72,28 @@ def series_gaps(readings: DataFrame, min_gap_seconds: float = 10.0) -> DataFrame
         prev.select(*SERIES, gap_start.alias("gap_start"), F.col("ts").alias("gap_end"), seconds.alias("seconds"))
         .filter(F.col("gap_start").isNotNull() & (F.col("seconds") > min_gap_seconds))
     )
+
+
+def state_intervals(status: DataFrame) -> DataFrame:
+    """Operating-state intervals per machine from its status messages.
+
+    Messages of a machine (exact id, NULL ids and states left out) are taken in
+    arrival order ``(arrival_ts, msg_partition, msg_offset)``; consecutive
+    messages with the same state form one interval, which starts at the first
+    of them and ends when the next different state arrives (NULL while current).
+    """
+    rows = status.filter(F.col("machine_id").isNotNull() & F.col("state").isNotNull())
+    order = [F.col(c).asc() for c in ["arrival_ts", "msg_partition", "msg_offset"]]
+    prev = previous_rows(rows, ["machine_id"], order, ["state"], 1, hour_bucket(F.col("arrival_ts")))
+    changes = prev.filter(lag_of("_prev", "state", 1).isNull() | (lag_of("_prev", "state", 1) != F.col("state")))
+    changes = changes.drop("_prev")
+    back = [F.col(c).desc() for c in ["arrival_ts", "msg_partition", "msg_offset"]]
+    nxt = previous_rows(changes, ["machine_id"], back, ["arrival_ts"], 1, -hour_bucket(F.col("arrival_ts")))
+    ended = lag_of("_prev", "arrival_ts", 1)
+    return nxt.select(
+        "machine_id",
+        "state",
+        F.col("arrival_ts").alias("started"),
+        ended.alias("ended"),
+        ((F.unix_micros(ended) - F.unix_micros(F.col("arrival_ts"))) / F.lit(1_000_000.0)).alias("seconds"),
+    )

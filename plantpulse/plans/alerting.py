@@ -72,6 +72,17 @@ def machine_onset_counts(spark: SparkSession, root: str, lookback: str = "24 hou
     )
 
 
+def series_onsets(spark: SparkSession, root: str) -> DataFrame:
+    """Alert onsets per (machine, sensor) series over the whole scores table.
+
+    The batch twin of the streaming onset feed: series order is
+    ``(ts, value, score, prediction, batch_id)``; NULL times and machines are left out.
+    """
+    s = _stored_scores(spark, root).filter(F.col("machine_id").isNotNull())
+    o = alerts.onsets(s, by=alerts.SERIES, order=alerts.series_order(), distinct=True)
+    return o.select("machine_id", "sensor_type", "ts", "score")
+
+
 def latest_alert(spark: SparkSession, root: str) -> DataFrame:
     """The newest stored alert, however old; zero or one row."""
     return alerts.last_row(alerts.alerts(_scores(spark, root)))
@@ -350,7 +361,14 @@ SELECT h.window_start, h.sensor_type, h.rows, h.mean_score, b.baseline, h.mean_s
 FROM h JOIN b USING (sensor_type)
 """
 
+SERIES_ONSETS_SQL = f"""
+WITH s AS ({_DISTINCT_SCORES} WHERE ts IS NOT NULL AND machine_id IS NOT NULL),
+w AS (SELECT *, LAG(score) OVER (PARTITION BY machine_id, sensor_type ORDER BY {_SERIES_ORDER}) AS prev FROM s)
+SELECT machine_id, sensor_type, ts, score FROM w WHERE score >= 0.7 AND (prev IS NULL OR prev < 0.7)
+"""
+
 REFERENCE_SQL = {
+    "series_onsets": SERIES_ONSETS_SQL,
     "repair_duplicate_scores": REPAIR_DUPLICATE_SCORES_SQL,
     "recent_scores": RECENT_SCORES_SQL,
     "alert_rows": ALERT_ROWS_SQL,

@@ -154,3 +154,9 @@ def clamp_readings(spark: SparkSession, root: str) -> DataFrame:
 def readings_of_enabled_machines(spark: SparkSession, root: str) -> DataFrame:
     """Valid readings of registered, enabled machines."""
     return keep_enabled(clean(spark, root), read_table(spark, root, "machine_registry"))
+
+
+def machine_state_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Operating-state intervals (online, maintenance, offline, ...) per machine from status messages."""
+    status = ingest.decode_status(ingest.distinct_records(_messages(spark, root)))
+    return quality.state_intervals(status)

@@ -321,3 +321,32 @@ def test_downsample_history(spark, scale):
            SELECT machine_id, sensor_type, to_timestamp(FLOOR(epoch(ts) / 60) * 60)::TIMESTAMP, AVG(value), COUNT(*), FALSE
            FROM t, c WHERE ts < cut GROUP BY ALL"""
     assert_same_rows(spark_rows(telemetry.downsample_history(spark, data_dir(scale))), sql(scale, q))
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_machine_state_intervals(spark, scale):
+    import re
+
+    t = pq.read_table(f"{data_dir(scale)}/sensor_messages.parquet").to_pandas()
+    t = t.drop_duplicates(["msg_partition", "msg_offset"])
+    t = t[[bool(re.match(r"^plant1/[^/]*/status$", x)) and "\n" not in x for x in t["topic"]]]
+    rows = []
+    for r in t.itertuples(index=False):
+        status, obj = parse_payload(bytes(r.payload))
+        if status != "ok" or not isinstance(obj, dict):
+            continue
+        mid, st = obj.get("machine_id"), obj.get("state")
+        if isinstance(mid, str) and isinstance(st, str):
+            rows.append((mid, r.arrival_ts.tz_convert("UTC").tz_localize(None), r.msg_partition, r.msg_offset, st))
+    rows.sort()
+    want, current = [], {}
+    for mid, at, _, _, st in rows:
+        cur = current.get(mid)
+        if cur is None or cur[0] != st:
+            if cur is not None:
+                want.append((mid, cur[0], cur[1], at, (at - cur[1]).total_seconds()))
+            current[mid] = (st, at)
+    for mid, (st, at) in current.items():
+        want.append((mid, st, at, None, None))
+    want = [tuple(x.to_pydatetime() if isinstance(x, pd.Timestamp) else x for x in w) for w in want]
+    assert_same_rows(spark_rows(telemetry.machine_state_intervals(spark, data_dir(scale))), want, rel=1e-9, abs_=1e-6)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from plantpulse.functions.timeparse import floor_time
 from plantpulse.operators.joins import without_registry_entry
-from plantpulse.operators.sequence import hour_bucket, lag_of, previous_rows, running_max_before
+from plantpulse.operators.sequence import hour_bucket, lag_of, last_marker_at_or_before, previous_rows, running_max_before
 
 SERIES = ["machine_id", "sensor_type"]
 
@@ -97,3 +97,27 @@ def state_intervals(status: DataFrame) -> DataFrame:
         ended.alias("ended"),
         ((F.unix_micros(ended) - F.unix_micros(F.col("arrival_ts"))) / F.lit(1_000_000.0)).alias("seconds"),
     )
+
+
+def readings_with_state(readings: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Each reading with its machine's latest recorded state at or before the reading time.
+
+    An as-of join without pairs: interval starts and readings are unioned per
+    machine, ordered by time (a state change at the same instant counts), and
+    each reading takes the latest start before it, hour by hour with an exact
+    carry across hours.  Readings without a machine or time are left out;
+    readings before the machine's first status get a NULL state.
+    """
+    timed = readings.filter(F.col("ts").isNotNull() & F.col("machine_id").isNotNull())
+    cols = timed.columns
+    starts = intervals.select(
+        "machine_id",
+        F.col("started").alias("ts"),
+        F.struct("started", "state").alias("_mark"),
+        F.lit(0).alias("_is_reading"),
+    )
+    rows = timed.withColumn("_is_reading", F.lit(1))
+    both = rows.unionByName(starts, allowMissingColumns=True)
+    order = [F.col("ts").asc(), F.col("_is_reading").asc()]
+    marked = last_marker_at_or_before(both, ["machine_id"], order, "_mark", hour_bucket(F.col("ts")), "_state")
+    return marked.filter(F.col("_is_reading") == 1).select(*cols, F.col("_state.state").alias("state"))

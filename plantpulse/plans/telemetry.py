@@ -160,3 +160,10 @@ def machine_state_intervals(spark: SparkSession, root: str) -> DataFrame:
     """Operating-state intervals (online, maintenance, offline, ...) per machine from status messages."""
     status = ingest.decode_status(ingest.distinct_records(_messages(spark, root)))
     return quality.state_intervals(status)
+
+
+def readings_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Valid readings labelled with their machine's recorded operating state at the reading time."""
+    status = ingest.decode_status(ingest.distinct_records(_messages(spark, root)))
+    r = clean(spark, root).select("msg_partition", "msg_offset", "machine_id", "sensor_type", "ts", "value")
+    return quality.readings_with_state(r, quality.state_intervals(status))

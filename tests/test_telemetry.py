@@ -350,3 +350,22 @@ def test_machine_state_intervals(spark, scale):
         want.append((mid, st, at, None, None))
     want = [tuple(x.to_pydatetime() if isinstance(x, pd.Timestamp) else x for x in w) for w in want]
     assert_same_rows(spark_rows(telemetry.machine_state_intervals(spark, data_dir(scale))), want, rel=1e-9, abs_=1e-6)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_readings_by_state_matches_asof_merge(spark, scale):
+    intervals = telemetry.machine_state_intervals(spark, data_dir(scale)).toPandas()
+    r = readings(scale)
+    r = r[r["ts"].notna() & r["machine_id"].notna()].copy()
+    r["ts"] = pd.to_datetime(r["ts"])
+    want = []
+    for mid, g in r.groupby("machine_id"):
+        iv = intervals[intervals["machine_id"] == mid].sort_values("started")
+        starts, states = list(iv["started"]), list(iv["state"])
+        for row in g.itertuples(index=False):
+            st = None
+            for s0, s1 in zip(starts, states):
+                if s0 <= row.ts:
+                    st = s1
+            want.append((row.msg_partition, row.msg_offset, mid, row.sensor_type, row.ts.to_pydatetime(), row.value, st))
+    assert_same_rows(spark_rows(telemetry.readings_by_state(spark, data_dir(scale))), want)

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from plantpulse.functions.timeparse import floor_time
 from plantpulse.operators.joins import without_registry_entry
-from plantpulse.operators.sequence import hour_bucket, lag_of, last_marker_at_or_before, previous_rows, running_max_before
+from plantpulse.operators.sequence import (
+    hour_bucket,
+    lag_of,
+    last_marker_at_or_before,
+    previous_rows,
+    running_max_before,
+    running_total,
+)
 
 SERIES = ["machine_id", "sensor_type"]
 
@@ -121,3 +128,23 @@ def readings_with_state(readings: DataFrame, intervals: DataFrame) -> DataFrame:
     order = [F.col("ts").asc(), F.col("_is_reading").asc()]
     marked = last_marker_at_or_before(both, ["machine_id"], order, "_mark", hour_bucket(F.col("ts")), "_state")
     return marked.filter(F.col("_is_reading") == 1).select(*cols, F.col("_state.state").alias("state"))
+
+
+def inside_interventions(readings: DataFrame, log: DataFrame, as_of: Column) -> DataFrame:
+    """Add ``in_intervention``: the reading lies inside some intervention on its machine.
+
+    Intervals are ``[started_at, ended_at]`` (open ones end at ``as_of``) and may
+    overlap.  A sweep counts open interventions: each start adds one, each end
+    subtracts one, and readings sit between them at equal times, so a reading
+    exactly at a start or end is inside.  The running count is computed hour by
+    hour with an exact carry, so no reading is paired with intervals.
+    """
+    cols = readings.columns
+    end = F.coalesce(F.col("ended_at"), as_of)
+    events = log.select("machine_id", F.col("started_at").alias("ts"), F.lit(1).alias("_delta"), F.lit(0).alias("_kind"))
+    events = events.unionByName(log.select("machine_id", end.alias("ts"), F.lit(-1).alias("_delta"), F.lit(2).alias("_kind")))
+    rows = readings.withColumns({"_delta": F.lit(0), "_kind": F.lit(1)})
+    both = rows.unionByName(events, allowMissingColumns=True)
+    order = [F.col("ts").asc(), F.col("_kind").asc()]
+    counted = running_total(both, ["machine_id"], order, "_delta", hour_bucket(F.col("ts")), "_open")
+    return counted.filter(F.col("_kind") == 1).select(*cols, (F.col("_open") > 0).alias("in_intervention"))

@@ -134,3 +134,30 @@ def last_marker_at_or_before(
         .withColumn(out, F.coalesce("_imax", "_pmax"))
         .drop(*kcols, _B, "_imax", "_pmax")
     )
+
+
+def running_total(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: str, bucket: Column, out: str
+) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the series up to and including each row.
+
+    Per-bucket sums are aggregated, summed over earlier buckets on the small
+    table of buckets, and added to the running sum inside each bucket.
+    """
+    df, kcols = key_columns(df, keys)
+    df = df.withColumn(_B, bucket)
+    part = [*kcols, _B]
+    w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    per_bucket = df.groupBy(*part).agg(F.sum(value).alias("_bsum"))
+    before = per_bucket.select(
+        *part,
+        F.sum("_bsum").over(Window.partitionBy(*kcols).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)).alias(
+            "_psum"
+        ),
+    )
+    inner = df.withColumn("_isum", F.sum(value).over(w))
+    return (
+        inner.join(before, on=part, how="left")
+        .withColumn(out, F.col("_isum") + F.coalesce(F.col("_psum"), F.lit(0)))
+        .drop(*kcols, _B, "_isum", "_psum")
+    )

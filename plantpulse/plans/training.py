@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from plantpulse.functions.timeparse import parse_iso_timestamp
 from plantpulse.operators import features as feat
 from plantpulse.operators import model as mdl
+from plantpulse.operators import quality
 from plantpulse.plans.telemetry import clean
 from plantpulse.session import pin_utc, run_dir, shared_dir
 from plantpulse.sources.sinks import write_snapshot
@@ -239,41 +240,19 @@ def tune_model(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "trees int, depth int, auc double, chosen boolean")
 
 
-def _interventions_by_day(log: DataFrame, as_of) -> DataFrame:
-    """Each intervention once per UTC day it covers, so readings join on (machine, day)."""
-    end = F.coalesce(F.col("ended_at"), as_of)
-    return log.select(
-        "machine_id", "started_at", end.alias("ended_at"),
-        F.explode(F.sequence(_epoch_day(F.col("started_at")), _epoch_day(end))).alias("_day"),
-    )
-
-
-def _epoch_day(ts):
-    return F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("long")
-
-
 def retrain_recent(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
     """Retrain on the last ``days`` of live readings labelled by the maintenance log.
 
     A reading is labelled 1 when it falls inside an intervention on its machine
-    (open interventions last until the newest reading) and 0 otherwise.
-    Interventions are expanded per day and joined on (machine, day), so a
-    busy machine compares each reading only with that day's interventions.
+    (open ones last until the newest reading) and 0 otherwise; the intervals
+    are swept per machine, so a busy machine is never paired reading by interval.
     """
     r = clean(spark, root).filter(F.col("ts").isNotNull() & F.col("machine_id").isNotNull())
     as_of = r.agg(F.max("ts")).scalar()
     recent = r.filter(F.col("ts") > as_of - F.expr(f"INTERVAL {days} DAYS"))
     log = read_table(spark, root, "maintenance_log")
-    spans = _interventions_by_day(log, as_of)
-    keyed = recent.withColumn("_day", _epoch_day(F.col("ts")))
-    inside = keyed.join(
-        spans,
-        (keyed["machine_id"] == spans["machine_id"]) & (keyed["_day"] == spans["_day"])
-        & keyed["ts"].between(spans["started_at"], spans["ended_at"]),
-        "left_semi",
-    ).select("msg_partition", "msg_offset").withColumn("_in", F.lit(1))
-    labelled = keyed.join(inside, ["msg_partition", "msg_offset"], "left").withColumn(
-        "label", F.coalesce(F.col("_in"), F.lit(0)).cast("bigint")
+    labelled = quality.inside_interventions(recent, log, as_of).withColumn(
+        "label", F.col("in_intervention").cast("bigint")
     )
     lagged = feat.add_lags(labelled, feat.SERIES, [F.col(c).asc() for c in feat.READING_ORDER])
     rows = _fixed(lagged.withColumns({

@@ -131,3 +131,21 @@ def test_alert_card_texts(spark):
     assert got["m1"] == ("TEMPERATURE", "95.08°C", "0.70", "warning")
     assert got["m2"] == ("VIBRATION", "1.25 mm/s", "0.96", "danger")
     assert got["m3"] == ("VIBRATION", "2.0 mm/s", "0.85", "critical")
+
+
+def test_inside_interventions_against_interval_check(spark):
+    from plantpulse.operators.quality import inside_interventions
+    from plantpulse.plans.telemetry import clean
+
+    root = data_dir("sf0.1")
+    r = clean(spark, root).filter(F.col("ts").isNotNull() & F.col("machine_id").isNotNull())
+    as_of = r.agg(F.max("ts")).collect()[0][0]
+    log = spark.read.parquet(f"{root}/maintenance_log.parquet")
+    got = {(a, b): c for a, b, c in spark_rows(inside_interventions(r, log, F.lit(as_of)).select("msg_partition", "msg_offset", "in_intervention"))}
+    spans = {}
+    for m, s0, s1 in spark_rows(log.select("machine_id", "started_at", F.coalesce("ended_at", F.lit(as_of)))):
+        spans.setdefault(m, []).append((s0, s1))
+    rows = spark_rows(r.select("msg_partition", "msg_offset", "machine_id", "ts"))
+    assert len(got) == len(rows)
+    for p, o, m, ts in rows:
+        assert got[(p, o)] == any(s0 <= ts <= s1 for s0, s1 in spans.get(m, []))

@@ -29,7 +29,7 @@ from plantpulse.llm.words import MULTIPLIER, mixed, shingle_sets
 
 SHORT_KEYS = 8  # short keys in each of the two collections
 HASHES = 3  # minhashes in a short key
-CENTRES = 6  # centres of a bucket in every turn after the first
+CENTRES = 3  # centres of a bucket in every turn after the first
 
 
 def _sets(batch: pa.RecordBatch, column: str, words: int) -> tuple[list[np.ndarray], np.ndarray]:
@@ -132,7 +132,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     )
     keys = nodes.select("node", "left", "right", F.posexplode("left").alias("i", "x")).select("node", "left", "i", "x", F.posexplode("right").alias("j", "y"))
     finer = F.xxhash64("i", "x", "j", "y", F.get("left", (F.col("i") + 1) % SHORT_KEYS))
-    keys = keys.select("node", F.xxhash64("i", "x", "j", "y").alias("key"), finer.alias("finer"))
+    keys = keys.select("node", F.xxhash64("i", "x", "j", "y").alias("key"), finer.alias("finer")).repartition("key")  # one shuffle serves the count and the join
     shared = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("key")
     buckets = stored(keys.join(shared, "key"), "near-duplicates")
 

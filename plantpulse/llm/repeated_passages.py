@@ -29,6 +29,8 @@ from plantpulse.llm.words import INVERSE, MULTIPLIER, byte_values, mixed, powers
 LENGTH = 50  # bytes of a repeated string
 GRAM = 16  # leading bytes by which suffixes are chosen and grouped
 SPREAD = LENGTH - GRAM  # starts of a string before its chosen suffix
+GRAM_BITS = 40  # bits of a gram's hash; a bucket's number stands above them
+CODEC = pa.Codec("zstd", compression_level=1)
 
 
 def _sliding(values: np.ndarray, width: int, best) -> np.ndarray:
@@ -89,6 +91,16 @@ def splitters(texts: DataFrame, buckets: int, sample: int = 2_000) -> np.ndarray
     return np.unique(np.quantile(leading(data, at), np.linspace(0, 1, buckets + 1)[1:-1])) if len(at) else np.zeros(0)
 
 
+def compressed(data: bytes) -> bytes:
+    return CODEC.compress(data, asbytes=True)
+
+
+def unpacked(batch: pa.RecordBatch) -> Iterator[bytes]:
+    """The compressed texts of a batch."""
+    for data, size in zip(batch.column("packed").to_pylist(), batch.column("size").to_pylist()):
+        yield CODEC.decompress(data, size, asbytes=True) if size else b""
+
+
 def _whole(batches: Iterator[pa.RecordBatch]) -> pa.Table | None:
     found = [b for b in batches if b.num_rows]
     return pa.Table.from_batches(found) if found else None
@@ -123,45 +135,39 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
             at, text, gram, around = chosen_suffixes(data, text_at)
             if len(at):
                 rows = pa.array(text)
+                bucket = np.searchsorted(bounds, leading(data, at))
+                place = (around.view(np.int64) >> 32 << 32) | (at - text_at[text])
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.searchsorted(bounds, leading(data, at)).astype(np.int32)),
-                        pa.array(gram.view(np.int64)),
-                        pa.array((around >> np.uint64(32)).astype(np.uint32).view(np.int32)),
-                        batch.column("doc").take(rows),
-                        batch.column("version").take(rows),
-                        pa.array((at - text_at[text]).astype(np.int32)),
-                    ],
-                    names=["bucket", "gram", "around", "doc", "version", "at"],
+                    [pa.array((bucket << GRAM_BITS) | (gram >> np.uint64(64 - GRAM_BITS)).astype(np.int64)), pa.array(place), batch.column("doc").take(rows), batch.column("version").take(rows)],
+                    names=["gram", "place", "doc", "version"],
                 )
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _whole(batches)
         if table is None:
             return
-        gram, around, doc = (table.column(c).to_numpy() for c in ("gram", "around", "doc"))
+        gram, place, doc = (table.column(c).to_numpy() for c in ("gram", "place", "doc"))
+        around = place >> 32
         same_gram = doc[_first_of(np.lexsort((doc, gram)), gram)]
         same_all = doc[_first_of(np.lexsort((doc, around, gram)), gram, around)]
         whole = same_all < doc
         partly = ~whole & (same_gram < doc)
         compared = ~whole & np.isin(gram, np.unique(gram[partly]))
         keep = np.flatnonzero(whole | compared)
-        out = table.select(["gram", "doc", "version", "at"]).take(pa.array(keep)).append_column("whole", pa.array(whole[keep]))
+        at = (place[keep] & 0xFFFFFFFF).astype(np.int32)
+        out = table.select(["doc", "version"]).take(pa.array(keep)).append_column("at", pa.array(at)).append_column("gram", pa.array(gram[keep], mask=whole[keep]))
         yield from out.to_batches(50_000)
 
-    suffixes = known.mapInArrow(choose, "bucket int, gram long, around int, doc long, version long, at int")
-    repeated = suffixes.repartition("bucket").mapInArrow(sort, "gram long, doc long, version long, at int, whole boolean")
-    places = repeated.groupBy("doc", "version").agg(F.collect_list(F.struct("gram", "at", "whole")).alias("places"))
+    suffixes = known.mapInArrow(choose, "gram long, place long, doc long, version long")
+    repeated = suffixes.repartition(F.shiftright("gram", GRAM_BITS)).mapInArrow(sort, "doc long, version long, at int, gram long")
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "packed"):
             rows = {c: [] for c in ("gram", "doc", "version", "begin", "bytes")}
-            for text, doc, version, found in zip(*(batch.column(c).to_pylist() for c in ("text", "doc", "version", "places"))):
-                data = text.encode()
+            for data, doc, version, found in zip(unpacked(batch), *(batch.column(c).to_pylist() for c in ("doc", "version", "places"))):
                 for place in found:
                     begin = max(place["at"] - SPREAD, 0)
-                    piece = data[begin : place["at"] + LENGTH]
-                    for c, v in zip(rows, (place["gram"], doc, version, begin, piece)):
+                    for c, v in zip(rows, (place["gram"], doc, version, begin, data[begin : place["at"] + LENGTH])):
                         rows[c].append(v)
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(v, kind) for v, kind in zip(rows.values(), kinds)], names=list(rows))
@@ -187,17 +193,23 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         rows = rows.append_column("begin", pa.array((begin + inner[runs]).astype(np.int32))).append_column("end", pa.array((begin + inner[last] + LENGTH).astype(np.int32)))
         yield from rows.to_batches(50_000)
 
-    partly = places.withColumn("places", F.filter("places", lambda p: ~p["whole"])).where(F.size("places") > 0)
-    pieces = known.join(partly, ["doc", "version"]).mapInArrow(surroundings, "gram long, doc long, version long, begin int, bytes binary")
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            data = [t.encode() for t in batch.column("text").to_pylist()]
+            sizes = pa.array([len(d) for d in data], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column("doc"), batch.column("version"), sizes, pa.array([compressed(d) for d in data], pa.binary())], names=["doc", "version", "size", "packed"])
+
+    packed = known.mapInArrow(pack, "doc long, version long, size long, packed binary").repartition("doc", "version")  # shuffled once for both joins
+    partly = repeated.where("gram is not null").groupBy("doc", "version").agg(F.collect_list(F.struct("gram", "at")).alias("places"))
+    pieces = packed.join(partly, ["doc", "version"]).mapInArrow(surroundings, "gram long, doc long, version long, begin int, bytes binary")
     shared = pieces.repartition("gram").mapInArrow(compare, "doc long, version long, begin int, end int")
-    whole = repeated.where("whole").select("doc", "version", F.greatest(F.col("at") - SPREAD, F.lit(0)).alias("begin"), (F.col("at") + LENGTH).alias("end"))
+    whole = repeated.where("gram is null").select("doc", "version", F.greatest(F.col("at") - SPREAD, F.lit(0)).alias("begin"), (F.col("at") + LENGTH).alias("end"))
     spans = shared.union(whole).groupBy("doc", "version").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "packed"):
             removed, runs, kept, sizes = [], [], [], []
-            for text, found in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
-                data = text.encode()
+            for data, found in zip(unpacked(batch), batch.column("spans").to_pylist()):
                 rest, past, total, count = [], 0, 0, 0
                 for begin, end in sorted((s["begin"], min(s["end"], len(data))) for s in found or ()):
                     if begin > past or not count:
@@ -215,6 +227,6 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
             yield pa.RecordBatch.from_arrays([batch.column("doc"), *(pa.array(c, pa.int64()) for c in (sizes, removed, runs)), pa.array(kept, pa.binary())], names=schema.names)
 
     schema = T.StructType([T.StructField("doc", T.LongType()), *(T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans")), T.StructField("kept", T.BinaryType())])
-    judged = known.join(spans, ["doc", "version"], "left").mapInArrow(cut, schema)
+    judged = packed.join(spans, ["doc", "version"], "left").mapInArrow(cut, schema)
     nameless = texts.where("doc is null").select("doc", F.octet_length("text").cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans"), F.encode("text", "UTF-8").alias("kept"))
     return judged.union(nameless).withColumnRenamed("doc", id_column)

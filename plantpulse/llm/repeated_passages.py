@@ -199,7 +199,8 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
             sizes = pa.array([len(d) for d in data], pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column("doc"), batch.column("version"), sizes, pa.array([compressed(d) for d in data], pa.binary())], names=["doc", "version", "size", "packed"])
 
-    packed = known.mapInArrow(pack, "doc long, version long, size long, packed binary").repartition("doc", "version")  # shuffled once for both joins
+    packed = known.mapInArrow(pack, "doc long, version long, size long, packed binary")
+    packed = packed.where("doc is not null and version is not null").repartition("doc", "version")  # shuffled once for both joins
     partly = repeated.where("gram is not null").groupBy("doc", "version").agg(F.collect_list(F.struct("gram", "at")).alias("places"))
     pieces = packed.join(partly, ["doc", "version"]).mapInArrow(surroundings, "gram long, doc long, version long, begin int, bytes binary")
     shared = pieces.repartition("gram").mapInArrow(compare, "doc long, version long, begin int, end int")

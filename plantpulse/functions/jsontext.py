@@ -6,9 +6,9 @@ holding exactly one JSON value, optionally surrounded by white space.  Bare
 (the last occurrence wins), as in the producer's own JSON library.
 
 Spark's JSON reader parses the first value of its input and ignores what
-follows, so a payload is wrapped as ``[payload]`` and parsed as an array:
-trailing garbage then breaks the array syntax, and "exactly one value" is an
-array of size one.
+follows, so a payload is wrapped as ``[payload, "#end"]`` and parsed as an array:
+the payload is one value exactly when the array has two elements and ends with
+the marker, which a payload that closes the array itself never reaches.
 """
 
 from __future__ import annotations
@@ -34,8 +34,21 @@ def payload_text(payload: Column) -> Column:
 
 def is_single_json_value(text: Column) -> Column:
     """True when ``text`` holds exactly one JSON value (any kind); NULL text is False."""
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", JSON_OPTIONS)
-    return F.coalesce(F.size(wrapped) == 1, F.lit(False))
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(', "#end"]')), "array<string>", JSON_OPTIONS)
+    return F.coalesce((F.size(wrapped) == 2) & (F.get(wrapped, 1) == "#end"), F.lit(False))
+
+
+def top_level(text: Column, depth: int = 6) -> Column:
+    """A JSON object's text with nested objects and arrays replaced by ``@``, down to ``depth`` levels.
+
+    Payloads without nested values are returned as they are.
+    """
+    plain = r'(?:[^{}\[\]"]++|"(?:[^"\\]++|\\.)*+")*+'
+    nested = r"(?s)(?<=[:,\[])\s*+[\{\[]" + plain + r"[\}\]]"
+    flat = text
+    for _ in range(depth):
+        flat = F.regexp_replace(flat, nested, "@")
+    return F.when(text.rlike(r"[:,\[]\s*[\{\[]"), flat).otherwise(text)
 
 
 def key_value_starts(text: Column, keys: list[str]) -> Column:

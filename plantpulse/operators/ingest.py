@@ -18,6 +18,7 @@ from plantpulse.functions.jsontext import (
     key_value_starts,
     last_value_kind,
     payload_text,
+    top_level,
 )
 from plantpulse.functions.timeparse import parse_iso_timestamp
 
@@ -96,13 +97,14 @@ def with_decoded(messages: DataFrame) -> DataFrame:
     text = messages.withColumn("_text", payload_text(F.col("payload")))
     wrapped = F.concat(F.lit("["), F.col("_text"), F.lit("]"))
     parsed = text.select(*cols, "_text", F.from_json(wrapped, f"array<struct<{_WIRE_SCHEMA}>>", JSON_OPTIONS).alias("_arr"))
-    obj = F.coalesce((F.size("_arr") == 1) & F.get(F.col("_arr"), 0).isNotNull(), F.lit(False))
+    closed = ~F.col("_text").contains("]") | is_single_json_value(F.col("_text"))  # only a bracket can end the array early
+    obj = F.coalesce((F.size("_arr") == 1) & F.get(F.col("_arr"), 0).isNotNull() & closed, F.lit(False))
     checked = parsed.select(
         *cols,
         "_text",
         obj.alias("_obj"),
         F.get(F.col("_arr"), 0).alias("_parsed"),
-        F.when(obj, key_value_starts(F.col("_text"), [key for key, _, _ in fields])).alias("_starts"),
+        F.when(obj, key_value_starts(top_level(F.col("_text")), [key for key, _, _ in fields])).alias("_starts"),
     )
     kinds = checked.select(
         *cols, "_text", "_obj", "_parsed",
@@ -226,7 +228,8 @@ def decode_status(messages: DataFrame) -> DataFrame:
     text = st.withColumn("_text", payload_text(F.col("payload")))
     wrapped = F.concat(F.lit("["), F.col("_text"), F.lit("]"))
     parsed = text.withColumn("_arr", F.from_json(wrapped, f"array<struct<{_STATUS_SCHEMA}>>", JSON_OPTIONS))
-    obj = F.coalesce((F.size("_arr") == 1) & F.get(F.col("_arr"), 0).isNotNull(), F.lit(False))
+    closed = ~F.col("_text").contains("]") | is_single_json_value(F.col("_text"))  # only a bracket can end the array early
+    obj = F.coalesce((F.size("_arr") == 1) & F.get(F.col("_arr"), 0).isNotNull() & closed, F.lit(False))
     checked = parsed.select(
         *RECORD_KEY, "arrival_ts", obj.alias("_obj"), F.get(F.col("_arr"), 0).alias("_p"),
         F.when(obj, key_value_starts(F.col("_text"), ["machine_id", "state"])).alias("_starts"),

@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,14 +35,12 @@ def sensor_type_index(features: DataFrame) -> DataFrame:
     return counts.select("sensor_type", "rows", (F.row_number().over(w) - 1).cast("double").alias("idx"))
 
 
-def build_pipeline(trees: int = TREES, depth: int = DEPTH, seed: int = SEED) -> Pipeline:
+def build_pipeline(types: list[str], trees: int = TREES, depth: int = DEPTH, seed: int = SEED) -> Pipeline:
     """Index the sensor type, assemble the nine features, fit a binary forest.
 
-    An unseen sensor type is an error when scoring.
+    ``types`` are the sensor types in the order of their index; another type is an error when scoring.
     """
-    indexer = StringIndexer(
-        inputCol="sensor_type", outputCol="sensor_idx", stringOrderType="frequencyDesc", handleInvalid="error"
-    )
+    indexer = StringIndexerModel.from_labels(types, inputCol="sensor_type", outputCol="sensor_idx", handleInvalid="error")
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="error")
     forest = RandomForestClassifier(
         featuresCol="features", labelCol="label_d", numTrees=trees, maxDepth=depth, seed=seed
@@ -50,8 +48,10 @@ def build_pipeline(trees: int = TREES, depth: int = DEPTH, seed: int = SEED) ->
     return Pipeline(stages=[indexer, assembler, forest])
 
 
-def fit(train: DataFrame, trees: int = TREES, depth: int = DEPTH, seed: int = SEED) -> PipelineModel:
-    return build_pipeline(trees, depth, seed).fit(train.withColumn("label_d", F.col("label").cast("double")))
+def fit(train: DataFrame, trees: int = TREES, depth: int = DEPTH, seed: int = SEED, features: DataFrame | None = None) -> PipelineModel:
+    """Fit on ``train``; the sensor types are indexed as in ``features``, the table that it is a part of."""
+    types = [r["sensor_type"] for r in sensor_type_index(features or train).orderBy("idx").collect()]
+    return build_pipeline(types, trees, depth, seed).fit(train.withColumn("label_d", F.col("label").cast("double")))
 
 
 def positive_probability(probability: Column) -> Column:

@@ -106,6 +106,16 @@ def state_intervals(status: DataFrame) -> DataFrame:
     )
 
 
+def logged_states(log: DataFrame) -> DataFrame:
+    """Start of each operating state from the controllers' log: ``machine_id``, ``started``, ``state``.
+
+    States are compared in upper case without padding.  Of several entries for one
+    machine and instant the last one counts; entries without a state are left out.
+    """
+    known = log.select("machine_id", F.col("started_at").alias("started"), "entry_id", F.upper(F.trim("state")).alias("state")).dropna()
+    return known.groupBy("machine_id", "started").agg(F.max_by("state", "entry_id").alias("state"))
+
+
 def readings_with_state(readings: DataFrame, intervals: DataFrame) -> DataFrame:
     """Each reading with its machine's latest recorded state at or before the reading time.
 

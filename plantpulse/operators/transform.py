@@ -153,5 +153,5 @@ def encode_readings(readings: DataFrame, site: str = "plant1") -> DataFrame:
 
 
 def label_readings(readings: DataFrame, state: Column, normal: str = "NORMAL") -> DataFrame:
-    """``label`` 1 when the recorded operating state is not ``normal``, else 0."""
-    return readings.withColumn("label", F.when(state == F.lit(normal), F.lit(0)).otherwise(F.lit(1)).cast("bigint"))
+    """``label`` 1 when the recorded operating state is not ``normal``, else 0; NULL while the state is unknown."""
+    return readings.withColumn("label", (state != F.lit(normal)).cast("bigint"))

@@ -85,12 +85,12 @@ def series_onsets(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_alert(spark: SparkSession, root: str) -> DataFrame:
     """The newest stored alert, however old; zero or one row."""
-    return alerts.last_row(alerts.alerts(_scores(spark, root)))
+    return alerts.last_row(alerts.alerts(_stored_scores(spark, root)))
 
 
 def latest_score(spark: SparkSession, root: str) -> DataFrame:
     """The newest score with its risk colour band."""
-    last = alerts.with_band(alerts.last_row(_scores(spark, root)))
+    last = alerts.with_band(alerts.last_row(_stored_scores(spark, root)))
     return last.select("ts", "machine_id", "sensor_type", "score", "band")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from plantpulse.functions.timeparse import parse_iso_timestamp
 from plantpulse.operators import features as feat
 from plantpulse.operators import model as mdl
-from plantpulse.operators import quality
+from plantpulse.operators import quality, transform
 from plantpulse.plans.telemetry import clean
 from plantpulse.session import pin_utc, run_dir, shared_dir
 from plantpulse.sources.sinks import write_snapshot
@@ -59,6 +59,17 @@ def load_training_set(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def label_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Training readings labelled from the operating state that the machine's controller logged last before them.
+
+    Readings without a time, a machine or a logged state so far keep a NULL label.
+    """
+    t = _training(spark, root).drop("label").withColumn("ts", parse_iso_timestamp(F.col("event_time")))
+    placed = quality.readings_with_state(t, quality.logged_states(read_table(spark, root, "state_log")))
+    rest = t.filter(F.col("ts").isNull() | F.col("machine_id").isNull()).withColumn("state", F.lit(None).cast("string"))
+    return transform.label_readings(placed.unionByName(rest), F.col("state"))
+
+
 def series_features(spark: SparkSession, root: str) -> DataFrame:
     """Scoring features of every valid timed reading over its whole series history."""
     return feat.series_features(clean(spark, root))
@@ -140,7 +151,7 @@ def _train(spark: SparkSession, root: str):
     t = _training(spark, root)
     f = _fixed(feat.training_features(t))
     train, test = f.randomSplit(list(SPLIT), seed=mdl.SEED)
-    model = mdl.fit(train)
+    model = mdl.fit(train, features=f)
     return t, f, train, test, model
 
 
@@ -179,7 +190,7 @@ def trained_model(spark: SparkSession, root: str) -> PipelineModel:
 def _time_split_model(spark: SparkSession, root: str):
     f = _fixed(mdl.split_by_time(feat.training_features(_training(spark, root))))
     train, test = f.filter(F.col("split") == "train"), f.filter(F.col("split") == "test")
-    return train, test, mdl.fit(train)
+    return train, test, mdl.fit(train, features=f)
 
 
 def holdout_auc(spark: SparkSession, root: str) -> DataFrame:
@@ -263,7 +274,7 @@ def retrain_recent(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
     positives = rows.filter(F.col("label") == 1).count()
     auc = None
     if positives and train.filter(F.col("label") == 1).count() and train.filter(F.col("label") == 0).count():
-        model = mdl.fit(train)
+        model = mdl.fit(train, features=rows)
         _save(spark, model, root, "recent")
         auc = mdl.exact_auc(mdl.score(model, test))
     since = recent.agg(F.min("ts")).collect()[0][0]

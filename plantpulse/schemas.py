@@ -88,6 +88,15 @@ MAINTENANCE_LOG = T.StructType(
     ]
 )
 
+STATE_LOG = T.StructType(
+    [
+        T.StructField("entry_id", T.LongType()),
+        T.StructField("machine_id", T.StringType()),
+        T.StructField("state", T.StringType()),
+        T.StructField("started_at", T.TimestampType()),
+    ]
+)
+
 TABLES = {
     "sensor_messages": SENSOR_MESSAGES,
     "anomaly_scores": ANOMALY_SCORES,
@@ -96,6 +105,7 @@ TABLES = {
     "alert_thresholds": ALERT_THRESHOLDS,
     "training_readings": TRAINING_READINGS,
     "maintenance_log": MAINTENANCE_LOG,
+    "state_log": STATE_LOG,
 }
 
 # Clean reading, the output of the cleaning step.

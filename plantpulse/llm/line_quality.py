@@ -37,9 +37,9 @@ def quality_scores(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
     texts, quality, shift = labelled_sample(docs, labels, "quality", id_column, text_column)
     model = weights = None
     if len(set(quality.tolist())) == 2:
-        sample = Lines(texts)
+        sample = Lines.of_sample(texts)
         model = fit_line_model(sample, sample.with_neighbours(), quality)
-        weights = fit_logistic(_aggregates(model, texts), quality)
+        weights = fit_logistic(np.concatenate([_aggregates(model, texts[a : a + 250]) for a in range(0, len(texts), 250)]), quality)
         weights[-1] += shift
     schema = T.StructType([docs.select(id_column).schema[0], T.StructField("score", T.DoubleType())])
 

@@ -43,7 +43,7 @@ def retention(
     texts, quality, _ = labelled_sample(docs, labels, "quality", id_column, text_column)
     model = None
     if len(set(quality.tolist())) == 2:
-        sample = Lines(texts)
+        sample = Lines.of_sample(texts)
         model = fit_line_model(sample, sample.features, quality)
     schema = T.StructType(
         [

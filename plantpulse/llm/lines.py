@@ -70,6 +70,20 @@ class Lines:
             1,
         )
 
+    @classmethod
+    def of_sample(cls, texts: list[str], part: int = 250) -> Lines:
+        """The lines of many texts, taken apart ``part`` texts at a time to bound memory; without their words."""
+        parts = []
+        for a in range(0, len(texts), part):
+            lines = cls(texts[a : a + part])
+            lines.text = lines.text + a
+            del lines.words, lines.copied, lines.in_repeats
+            parts.append(lines)
+        out = parts[0]
+        for name in ("text", "first", "chars", "features"):
+            setattr(out, name, np.concatenate([getattr(lines, name) for lines in parts]))
+        return out
+
     def with_neighbours(self) -> np.ndarray:
         """Each line's features, then those of the line before and the line after it (0 at the ends of a text)."""
         before, after = np.zeros_like(self.features), np.zeros_like(self.features)

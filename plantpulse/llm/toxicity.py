@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from plantpulse.llm.crf import ChainCRF, fit_logistic, logistic
 from plantpulse.llm.labelled import labelled_sample
 from plantpulse.llm.words import Words, mixed
 
+SAMPLE_PART = 250  # texts of the sample that are taken apart at a time, which bounds the driver's memory
 SEPARATORS = np.ones(256, bool)
 SEPARATORS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
 
@@ -24,6 +26,11 @@ def split(texts: list[str]) -> Words:
     return Words([t.encode().lower() for t in texts], SEPARATORS)
 
 
+def hashes_only(words: Words) -> SimpleNamespace:
+    """What fitting needs of some texts' words, without their bytes."""
+    return SimpleNamespace(hashes=words.hashes, first=words.first)
+
+
 @dataclass
 class ToxicTagger:
     """``terms`` are sorted hashes of suspicious words, ``strength`` their log odds to stand in a toxic text."""
@@ -68,7 +75,8 @@ class ToxicTagger:
         A word type counts as toxic if it stands in toxic texts so much more often than
         in others that chance does not explain it, given how many types are compared.
         """
-        words = split(texts)
+        parts = [hashes_only(split(texts[a : a + SAMPLE_PART])) for a in range(0, len(texts), SAMPLE_PART)]
+        words = SimpleNamespace(hashes=np.concatenate([w.hashes for w in parts]), first=offsets_of(np.concatenate([np.diff(w.first) for w in parts])))
         owner = np.repeat(np.arange(len(texts)), np.diff(words.first))
         kinds, kind = np.unique(words.hashes, return_inverse=True)
         pairs = np.unique(kind * len(texts) + owner)
@@ -89,7 +97,7 @@ class ToxicTagger:
         used = np.isin(owner, order[: max(1, int((np.cumsum(sizes) <= most_words).sum()))])
         chain = ChainCRF.fit(features[used], first_words(words)[used], labels[used], rounds=60)
         model = cls(terms, strength, chain, np.zeros(2))
-        model.weights = fit_logistic(cls.aggregates(model.tag(words), words), toxic)
+        model.weights = fit_logistic(np.concatenate([cls.aggregates(model.tag(w), w) for w in parts]), toxic)
         model.weights[-1] += shift
         return model
 

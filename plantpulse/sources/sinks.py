@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from plantpulse.session import run_dir
 
@@ -26,20 +29,51 @@ def write_snapshot(df: DataFrame, spark: SparkSession, name: str, partition_by:
 def batch_appender(path: str, partition_by: list[str] | None = None):
     """A ``foreachBatch`` function writing each micro-batch to its own folder.
 
-    The folder is named by the batch id.  A batch whose folder was already
-    committed is skipped, and a partial attempt is replaced, so a batch that
-    runs twice (after a failure or restart) leaves one copy: the append is
-    idempotent per batch id.  Empty batches write nothing.
+    The folder is named by the batch id and appears at once, by renaming a finished
+    attempt, so streams that read the table never see half a batch.  A batch that runs
+    again after a failure or restart finds its folder and writes nothing.  Empty
+    batches write nothing.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         target = os.path.join(path, f"batch={batch_id}")
-        if _committed(batch.sparkSession, target) or batch.isEmpty():
+        fs, folder = _file(batch.sparkSession, target)
+        if fs.exists(folder) or batch.isEmpty():
             return
-        writer = batch.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(target)
+        attempt = os.path.join(path, "_attempts", uuid.uuid4().hex)
+        writer = batch.write.partitionBy(*partition_by) if partition_by else batch.write
+        writer.parquet(attempt)
+        if not fs.rename(_file(batch.sparkSession, attempt)[1], folder):
+            raise OSError(f"cannot rename {attempt} to {target}")
+
+    return write
+
+
+def distinct_appender(path: str, seen: str, key: list[str], time_column: str, columns: list[str], partition_by: list[str] | None = None):
+    """A ``foreachBatch`` function appending the records that no earlier batch has stored, however late they come.
+
+    Copies of a record must agree in ``key`` and ``time_column``.  Stored keys are kept
+    in the folder ``seen`` by hour of that time, so a batch is compared with the hours
+    that it holds itself, not with the whole table.
+    """
+    rows, keys = batch_appender(path, partition_by), batch_appender(seen, ["hour"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        hour = F.coalesce(F.floor(F.unix_seconds(time_column) / 3600), F.lit(-1)).cast("long")
+        fresh = batch.dropDuplicates(key).withColumn("hour", hour).persist()
+        known = fresh.select(*key, "hour")
+        new = fresh
+        if _exists(spark, seen):
+            hours = [r["hour"] for r in known.select("hour").distinct().collect()]
+            schema = T.StructType([*known.schema.fields, T.StructField("batch", T.LongType())])
+            stored = spark.read.schema(schema).parquet(seen).where((F.col("batch") < batch_id) & F.col("hour").isin(hours))
+            stored = stored.select(*(F.col(c).alias(f"stored_{c}") for c in known.columns))
+            same = [F.col(c).eqNullSafe(F.col(f"stored_{c}")) for c in known.columns]
+            new = fresh.join(stored, same, "left_anti")
+        rows(new.select(columns), batch_id)
+        keys(known, batch_id)
+        fresh.unpersist()
 
     return write
 
@@ -48,19 +82,24 @@ def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
     """All rows appended by :func:`batch_appender`, without the batch column."""
     if not _exists(spark, path):
         return spark.createDataFrame([], schema)
-    df = spark.read.schema(schema).option("basePath", path).parquet(os.path.join(path, "batch=*"))
-    return df.select(*[f.name for f in schema.fields])
+    names = spark.createDataFrame([], schema).columns
+    return spark.read.schema(schema).option("basePath", path).parquet(os.path.join(path, "batch=*")).select(names)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and len(fs.globStatus(jvm.org.apache.hadoop.fs.Path(path + "/batch=*"))) > 0
+def stream_batches(spark: SparkSession, path: str, schema, max_files_per_trigger: int) -> DataFrame:
+    """The table of :func:`batch_appender` as a stream: each appended batch brings new files."""
+    fs, folder = _file(spark, path)
+    fs.mkdirs(folder)
+    names = spark.createDataFrame([], schema).columns
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", str(max_files_per_trigger)).parquet(path).select(names)
 
 
-def _committed(spark: SparkSession, folder: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(folder + "/_SUCCESS")
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def _file(spark: SparkSession, path: str) -> tuple:
+    """The file system of a path, and the path as that system's object."""
+    name = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return name.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), name
 
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, folder = _file(spark, path)
+    return fs.exists(folder) and len(fs.globStatus(_file(spark, path + "/batch=*")[1])) > 0

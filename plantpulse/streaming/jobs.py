@@ -1,14 +1,14 @@
 """Structured Streaming jobs of the live pipeline.
 
 Offline, the broker subscription is a file stream over the message archive
-folder (each new file is one more slice of the topic).  Sinks are the Parquet
-file sink, whose commit log makes appends exactly-once across retries and
-restarts, or ``foreachBatch`` writers that overwrite a folder per batch id.
-Each query has its own checkpoint; checkpoints are never deleted here.
+folder (each new file is one more slice of the topic).  Records are stored once
+each, however late they come; KPIs and scores are computed from the stored
+readings, read as a stream.  Each query has its own checkpoint; checkpoints are
+never deleted here.
 
 The ``(spark, root)`` job functions run a query to completion over what is
-available (``availableNow``) and return the stored result; the ``start_*``
-functions take a trigger for continuous runs.
+available (``availableNow``) and return the stored result.  Given the ``paths`` of an
+earlier run, they go on where it stopped and grow the same table.
 """
 
 from __future__ import annotations
@@ -31,12 +31,12 @@ from plantpulse.operators.joins import keep_enabled
 from plantpulse.plans.training import trained_model
 from plantpulse.session import pin_utc, run_dir
 from plantpulse.sources.messages import read_messages, write_messages
-from plantpulse.sources.sinks import batch_appender, read_batches
+from plantpulse.sources.sinks import batch_appender, distinct_appender, read_batches, stream_batches
 from plantpulse.sources.tables import read_table, read_table_stream
 from plantpulse.streaming import state as st
 
-# How long a broker record's copies may be apart in arrival time and still collapse.
-DEDUPE_DELAY = "10 minutes"
+# Files that a micro-batch takes at most, which bounds what a series holds in one task.
+MAX_FILES = 64
 # Lateness allowance of the KPI windows.
 KPI_DELAY = "30 seconds"
 # Scoring trigger of the live job.
@@ -57,56 +57,41 @@ class StreamPaths:
 
 
 def await_all(*queries: StreamingQuery) -> None:
-    """Wait for every query and raise the first failure (never report silence as success)."""
-    errors = []
-    for q in queries:
-        try:
-            q.awaitTermination()
-        except Exception as exc:
-            errors.append(exc)
-        if q.exception() is not None:
-            errors.append(q.exception())
-    if errors:
+    """Wait until all queries have ended; when one fails, stop the others and raise its error."""
+    active = list(queries)
+    try:
+        while active:
+            active = [q for q in active if not q.awaitTermination(1)]
+    except Exception as exc:
         for q in queries:
-            if q.isActive:
-                q.stop()
-        raise RuntimeError(f"streaming query failed: {errors[0]}")
+            q.stop()
+        raise RuntimeError(f"streaming query failed: {exc}") from exc
 
 
-def distinct_stream(messages: DataFrame) -> DataFrame:
-    """Collapse stored copies of a broker record; copies share their arrival time.
-
-    State is bounded by the watermark on ``arrival_ts``.
-    """
-    return messages.withWatermark("arrival_ts", DEDUPE_DELAY).dropDuplicatesWithinWatermark(ingest.RECORD_KEY)
-
-
-def accepted_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def accepted_stream(spark: SparkSession, root: str, max_files_per_trigger: int = MAX_FILES) -> DataFrame:
     """Messages of the accepted topics, read as a stream (copies not yet collapsed)."""
-    options = {"pathGlobFilter": "sensor_messages.parquet"}
-    if max_files_per_trigger:
-        options["maxFilesPerTrigger"] = str(max_files_per_trigger)
+    options = {"pathGlobFilter": "sensor_messages.parquet", "maxFilesPerTrigger": str(max_files_per_trigger)}
     return ingest.filter_topics(read_messages(spark, "parquet", options, root))
 
 
-def decoded_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def decoded_stream(spark: SparkSession, root: str, max_files_per_trigger: int = MAX_FILES) -> DataFrame:
     """Accepted messages decoded into reading fields, keeping ``arrival_ts``."""
     return ingest.decode_messages(accepted_stream(spark, root, max_files_per_trigger), keep=("arrival_ts",))
 
 
-def clean_from_decoded(decoded: DataFrame, keep_arrival: bool = False) -> DataFrame:
-    """Distinct valid readings of a decoded stream (stateless after the dedupe).
-
-    ``keep_arrival`` keeps ``arrival_ts``, the stream's watermark column, for
-    stateful operators downstream.
-    """
-    clean = ingest.filter_valid(distinct_stream(decoded))
-    return clean if keep_arrival else clean.drop("arrival_ts")
-
-
-def clean_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Clean readings as a stream."""
-    return clean_from_decoded(decoded_stream(spark, root, max_files_per_trigger))
+def start_distinct(
+    records: DataFrame,
+    paths: StreamPaths,
+    columns: list[str],
+    trigger: dict | None = None,
+    key: list[str] = ingest.RECORD_KEY,
+    time_column: str = "arrival_ts",
+    partition_by: list[str] | None = None,
+) -> StreamingQuery:
+    """Append every distinct record of a stream once; ``columns`` are stored."""
+    store = distinct_appender(paths.output, paths.output + "-seen", list(key), time_column, columns, partition_by)
+    writer = records.writeStream.foreachBatch(store).option("checkpointLocation", paths.checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def _file_sink(df: DataFrame, paths: StreamPaths, name: str, trigger: dict | None, partition_by=None, mode="append"):
@@ -122,31 +107,39 @@ def _file_sink(df: DataFrame, paths: StreamPaths, name: str, trigger: dict | Non
     return w.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def _read_sink(spark: SparkSession, paths: StreamPaths, schema) -> DataFrame:
-    return spark.read.schema(schema).parquet(paths.output)
+def start_clean_readings(decoded: DataFrame, paths: StreamPaths, trigger: dict | None = None) -> StreamingQuery:
+    """Append the valid readings of a decoded stream (with ``arrival_ts``) to the clean readings table."""
+    return start_distinct(ingest.filter_valid(decoded), paths, schemas.READINGS.names, trigger)
 
 
-def start_clean_readings(df: DataFrame, paths: StreamPaths, trigger: dict | None = None) -> StreamingQuery:
-    return _file_sink(df, paths, "clean_readings", trigger)
+def stored_readings(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The clean readings table as a stream."""
+    return stream_batches(spark, paths.output, schemas.READINGS, MAX_FILES)
 
 
-def relay_sensor_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Forward well-formed messages of the accepted topics into one output stream."""
+RELAYED = "msg_partition int, msg_offset bigint, topic string, msg_key string, payload binary"
+
+
+def relay_sensor_messages(spark: SparkSession, root: str, paths: StreamPaths | None = None) -> DataFrame:
+    """Forward well-formed messages of the accepted topics into one output stream.
+
+    Distinct messages are stored first; the output follows that table.
+    """
     pin_utc(spark)
-    fwd = ingest.drop_malformed(distinct_stream(accepted_stream(spark, root))).select(
-        "msg_partition", "msg_offset", "topic", "msg_key", "payload"
-    )
-    paths = StreamPaths.new(spark, "relay")
-    await_all(write_messages(fwd, paths.checkpoint, "parquet", path=paths.output))
-    return spark.read.parquet(paths.output)
+    paths = paths or StreamPaths.new(spark, "relay")
+    distinct = StreamPaths(paths.output + "-distinct", paths.checkpoint + "-distinct")
+    columns = ["msg_partition", "msg_offset", "topic", "msg_key", "payload"]
+    await_all(start_distinct(ingest.drop_malformed(accepted_stream(spark, root)), distinct, columns))
+    await_all(write_messages(stream_batches(spark, distinct.output, RELAYED, MAX_FILES), paths.checkpoint, "parquet", path=paths.output))
+    return spark.read.schema(RELAYED).parquet(paths.output)
 
 
-def clean_readings_stream(spark: SparkSession, root: str) -> DataFrame:
+def clean_readings_stream(spark: SparkSession, root: str, paths: StreamPaths | None = None) -> DataFrame:
     """Decode, validate and append clean readings; returns the stored table."""
     pin_utc(spark)
-    paths = StreamPaths.new(spark, "clean_readings")
-    await_all(start_clean_readings(clean_stream(spark, root), paths))
-    return _read_sink(spark, paths, schemas.READINGS)
+    paths = paths or StreamPaths.new(spark, "clean_readings")
+    await_all(start_clean_readings(decoded_stream(spark, root), paths))
+    return read_batches(spark, paths.output, schemas.READINGS)
 
 
 def kpi_stream(readings: DataFrame, width: str = "1 minute", delay: str = KPI_DELAY) -> DataFrame:
@@ -159,46 +152,30 @@ def kpi_stream(readings: DataFrame, width: str = "1 minute", delay: str = KPI_DE
     return kpi.window_kpi(timed, width)
 
 
-def kpi_stream_from_decoded(decoded: DataFrame, width: str = "1 minute", delay: str = KPI_DELAY) -> DataFrame:
-    """KPI windows straight from the decoded stream, sharing it with the other live queries.
-
-    One query may hold one watermark, so stored copies of a record (same
-    ``ts``) collapse under the event-time watermark here.
-    """
-    timed = ingest.filter_valid(decoded).filter(F.col("ts").isNotNull()).withWatermark("ts", delay)
-    return kpi.window_kpi(timed.dropDuplicatesWithinWatermark(ingest.RECORD_KEY), width)
-
-
-def stream_minute_kpis(spark: SparkSession, root: str) -> DataFrame:
-    """Clean the archive into the readings table, stream that table into KPI windows.
-
-    Both queries append through the file sink; the KPI query reads only
-    committed readings files, in arrival order, and returns the closed windows.
-    """
+def stream_minute_kpis(spark: SparkSession, root: str, paths: StreamPaths | None = None) -> DataFrame:
+    """Clean the archive into the readings table, stream that table into KPI windows, return the closed ones."""
     pin_utc(spark)
-    clean_paths = StreamPaths.new(spark, "clean_readings")
-    await_all(start_clean_readings(clean_stream(spark, root), clean_paths))
-    readings = spark.readStream.schema(schemas.READINGS).parquet(clean_paths.output)
-    paths = StreamPaths.new(spark, "minute_kpis")
-    await_all(_file_sink(kpi_stream(readings), paths, "minute_kpis", None))
+    paths = paths or StreamPaths.new(spark, "minute_kpis")
+    clean = StreamPaths(paths.output + "-readings", paths.checkpoint + "-readings")
+    await_all(start_clean_readings(decoded_stream(spark, root), clean))
+    await_all(_file_sink(kpi_stream(stored_readings(spark, clean)), paths, "minute_kpis", None))
     return spark.read.parquet(paths.output).select(
         "window_start", "sensor_type", "mean_value", "unit", "readings"
     )
 
 
-def preview_decoded_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Debug stream: print each micro-batch of decoded accepted messages, and keep them."""
+def preview_decoded_stream(spark: SparkSession, root: str, paths: StreamPaths | None = None) -> DataFrame:
+    """Debug stream: print each micro-batch of decoded accepted messages, and keep the distinct ones."""
     pin_utc(spark)
-    paths = StreamPaths.new(spark, "preview")
-    store = batch_appender(paths.output)
+    paths = paths or StreamPaths.new(spark, "preview")
+    store = distinct_appender(paths.output, paths.output + "-seen", list(ingest.RECORD_KEY), "arrival_ts", schemas.READINGS.names)
 
     def show(batch: DataFrame, batch_id: int) -> None:
-        batch.show(20, truncate=False)
+        batch.drop("arrival_ts").show(20, truncate=False)
         store(batch, batch_id)
 
     q = (
-        distinct_stream(decoded_stream(spark, root))
-        .drop("arrival_ts")
+        decoded_stream(spark, root)
         .writeStream.foreachBatch(show)
         .option("checkpointLocation", paths.checkpoint)
         .trigger(availableNow=True)
@@ -208,16 +185,15 @@ def preview_decoded_stream(spark: SparkSession, root: str) -> DataFrame:
     return read_batches(spark, paths.output, schemas.READINGS)
 
 
-def archive_raw_messages(spark: SparkSession, root: str) -> DataFrame:
+def archive_raw_messages(spark: SparkSession, root: str, paths: StreamPaths | None = None) -> DataFrame:
     """Archive every distinct record unchanged, partitioned by UTC arrival date."""
     pin_utc(spark)
-    msgs = distinct_stream(read_table_stream(spark, root, "sensor_messages"))
-    out = msgs.withColumn("arrival_date", utc_date(F.col("arrival_ts")))
-    paths = StreamPaths.new(spark, "archive")
-    await_all(_file_sink(out, paths, "archive", None, partition_by=["arrival_date"]))
-    return spark.read.parquet(paths.output).select(
-        "msg_partition", "msg_offset", "msg_key", "topic", "payload", "arrival_ts", "arrival_date"
-    )
+    messages = read_table_stream(spark, root, "sensor_messages", MAX_FILES)
+    paths = paths or StreamPaths.new(spark, "archive")
+    dated = messages.withColumn("arrival_date", utc_date(F.col("arrival_ts")))
+    columns = ["msg_partition", "msg_offset", "msg_key", "topic", "payload", "arrival_ts", "arrival_date"]
+    await_all(start_distinct(dated, paths, columns, partition_by=["arrival_date"]))
+    return read_batches(spark, paths.output, dated.select(columns).schema)
 
 
 def stage_slices(spark: SparkSession, messages: DataFrame, slices: int) -> str:
@@ -256,8 +232,7 @@ def resume_after_restart(spark: SparkSession, root: str, slices: int = 4, stop_a
     """Stop the clean-readings stream after ``stop_after`` slices and resume from its checkpoint.
 
     The archive is replayed one slice per micro-batch; the second run reuses the
-    checkpoint of the first, so the file sink's commit log keeps every reading
-    exactly once.
+    checkpoint of the first, so every reading is stored exactly once.
     """
     pin_utc(spark)
     staged = stage_slices(spark, read_table(spark, root, "sensor_messages"), slices)
@@ -266,7 +241,7 @@ def resume_after_restart(spark: SparkSession, root: str, slices: int = 4, stop_a
 
     def stream() -> DataFrame:
         msgs = spark.readStream.schema(schemas.SENSOR_MESSAGES).option("maxFilesPerTrigger", "1").parquet(src)
-        return clean_from_decoded(ingest.decode_messages(ingest.filter_topics(msgs), keep=("arrival_ts",)))
+        return ingest.decode_messages(ingest.filter_topics(msgs), keep=("arrival_ts",))
 
     first = start_clean_readings(stream(), paths, {"processingTime": "0 seconds"})
     while first.isActive and len(first.recentProgress) < stop_after:
@@ -274,20 +249,22 @@ def resume_after_restart(spark: SparkSession, root: str, slices: int = 4, stop_a
     first.stop()
     second = start_clean_readings(stream(), paths)
     await_all(second)
-    return _read_sink(spark, paths, schemas.READINGS)
+    return read_batches(spark, paths.output, schemas.READINGS)
 
 
-def stream_enabled_machine_readings(spark: SparkSession, root: str) -> DataFrame:
-    """Filter the clean stream to enabled machines, re-reading the registry per micro-batch."""
+def stream_enabled_machine_readings(spark: SparkSession, root: str, paths: StreamPaths | None = None) -> DataFrame:
+    """Filter the stored clean readings to enabled machines, re-reading the registry per micro-batch."""
     pin_utc(spark)
-    paths = StreamPaths.new(spark, "enabled_readings")
+    paths = paths or StreamPaths.new(spark, "enabled_readings")
+    clean = StreamPaths(paths.output + "-readings", paths.checkpoint + "-readings")
+    await_all(start_clean_readings(decoded_stream(spark, root), clean))
     store = batch_appender(paths.output)
 
     def keep(batch: DataFrame, batch_id: int) -> None:
         store(keep_enabled(batch, read_table(spark, root, "machine_registry")), batch_id)
 
     q = (
-        clean_stream(spark, root)
+        stored_readings(spark, clean)
         .writeStream.foreachBatch(keep)
         .option("checkpointLocation", paths.checkpoint)
         .trigger(availableNow=True)
@@ -310,16 +287,15 @@ SCORED = (
 def score_stream(readings: DataFrame, model) -> DataFrame:
     """Lags carried across micro-batches per series in keyed state, then the model.
 
-    ``readings`` is a clean stream that keeps its watermark column ``arrival_ts``.
+    ``readings`` is a stream of distinct clean readings.
     """
     rows = readings.filter(F.col("ts").isNotNull() & F.col("machine_id").isNotNull()).select(
-        "msg_partition", "msg_offset", "machine_id", "sensor_type", "ts", "value", "arrival_ts",
+        "msg_partition", "msg_offset", "machine_id", "sensor_type", "ts", "value",
         _micros("ts").alias("k_ts"), F.col("msg_partition").cast("double").alias("k_p"),
         F.col("msg_offset").cast("double").alias("k_o"),
     )
     out_schema = (
         "msg_partition int, msg_offset bigint, machine_id string, sensor_type string, ts timestamp, value double, "
-        "arrival_ts timestamp, "
         "k_ts double, k_p double, k_o double, "
         + ", ".join(f"{c} double" for c in [*LAGS, *SLOPES])
     )
@@ -328,29 +304,46 @@ def score_stream(readings: DataFrame, model) -> DataFrame:
         out_schema,
         st.LAG_STATE_SCHEMA,
         "append",
-        GroupStateTimeout.EventTimeTimeout,
+        GroupStateTimeout.ProcessingTimeTimeout,
     )
     return mdl.score(model, feats.drop("k_ts", "k_p", "k_o")).select(
         "msg_partition", "msg_offset", "ts", "machine_id", "sensor_type", "value", "prediction", "score"
     )
 
 
-def stream_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Score the clean stream with lags carried across micro-batches; append scores."""
+def start_stateful(df: DataFrame, paths: StreamPaths, name: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start a query whose state has an idle timeout.
+
+    Such a query asks for another micro-batch for ever, even without data, so those
+    are switched off for it; timeouts are then handled along with new data.
+    """
+    spark, setting = df.sparkSession, "spark.sql.streaming.noDataMicroBatches.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        return _file_sink(df, paths, name, trigger)
+    finally:
+        spark.conf.set(setting, before)
+
+
+def stream_scores(spark: SparkSession, root: str, paths: StreamPaths | None = None) -> DataFrame:
+    """Score the stored clean readings with lags carried across micro-batches; append scores."""
     pin_utc(spark)
     model = trained_model(spark, root)
-    paths = StreamPaths.new(spark, "scores")
-    readings = clean_from_decoded(decoded_stream(spark, root), keep_arrival=True)
-    await_all(_file_sink(score_stream(readings, model), paths, "scores", None))
+    paths = paths or StreamPaths.new(spark, "scores")
+    clean = StreamPaths(paths.output + "-readings", paths.checkpoint + "-readings")
+    await_all(start_clean_readings(decoded_stream(spark, root), clean))
+    await_all(start_stateful(score_stream(stored_readings(spark, clean), model), paths, "scores"))
     return spark.read.schema(SCORED).parquet(paths.output)
 
 
-def _score_stream_rows(spark: SparkSession, root: str) -> DataFrame:
+def _score_stream_rows(spark: SparkSession, root: str, paths: StreamPaths) -> DataFrame:
     """Stored scores read as a stream, exact repeats collapsed, with numeric order keys."""
-    s = read_table_stream(spark, root, "anomaly_scores")
+    s = read_table_stream(spark, root, "anomaly_scores", MAX_FILES)
     s = s.filter(F.col("ts").isNotNull() & F.col("machine_id").isNotNull())
-    s = s.withWatermark("ts", "1 day").dropDuplicatesWithinWatermark(alert_ops.SCORE_COLUMNS)
-    return s.select(
+    distinct = StreamPaths(paths.output + "-distinct", paths.checkpoint + "-distinct")
+    await_all(start_distinct(s, distinct, s.columns, key=alert_ops.SCORE_COLUMNS, time_column="ts"))
+    return stream_batches(spark, distinct.output, s.schema, MAX_FILES).select(
         "machine_id", "sensor_type", "ts", "value", "score", "prediction", "batch_id",
         _micros("ts").alias("k_ts"), F.col("value").alias("k_v"), F.col("score").alias("k_s"),
         F.col("prediction").alias("k_p"), F.col("batch_id").cast("double").alias("k_b"),
@@ -364,58 +357,57 @@ _SCORE_ROW = (
 )
 
 
-def stream_m_of_n_alarms(spark: SparkSession, root: str, m: int = 3, n: int = 5) -> DataFrame:
+def stream_m_of_n_alarms(spark: SparkSession, root: str, m: int = 3, n: int = 5, paths: StreamPaths | None = None) -> DataFrame:
     """3-of-5 alarms over the score stream, the last scores of each series kept in state."""
     pin_utc(spark)
-    rows = _score_stream_rows(spark, root)
+    paths = paths or StreamPaths.new(spark, "m_of_n_alarms")
+    rows = _score_stream_rows(spark, root, paths)
     alarms = rows.groupBy("machine_id", "sensor_type").applyInPandasWithState(
         st.m_of_n(m, n, alert_ops.ALERT_THRESHOLD, _SCORE_KEYS),
         _SCORE_ROW + ", hits int, first_of_run boolean",
         st.ALARM_STATE_SCHEMA,
         "append",
-        GroupStateTimeout.EventTimeTimeout,
+        GroupStateTimeout.ProcessingTimeTimeout,
     ).select("machine_id", "sensor_type", "ts", "score", "hits", "first_of_run")
-    paths = StreamPaths.new(spark, "m_of_n_alarms")
-    await_all(_file_sink(alarms, paths, "m_of_n_alarms", None))
+    await_all(start_stateful(alarms, paths, "m_of_n_alarms"))
     return spark.read.parquet(paths.output)
 
 
-def stream_onset_alerts(spark: SparkSession, root: str) -> DataFrame:
+def stream_onset_alerts(spark: SparkSession, root: str, paths: StreamPaths | None = None) -> DataFrame:
     """Per-series alert onsets over the score stream, the previous score kept in state."""
     pin_utc(spark)
-    rows = _score_stream_rows(spark, root)
+    paths = paths or StreamPaths.new(spark, "onsets")
+    rows = _score_stream_rows(spark, root, paths)
     found = rows.groupBy("machine_id", "sensor_type").applyInPandasWithState(
         st.onsets(alert_ops.ALERT_THRESHOLD, _SCORE_KEYS),
         _SCORE_ROW,
         st.ONSET_STATE_SCHEMA,
         "append",
-        GroupStateTimeout.EventTimeTimeout,
+        GroupStateTimeout.ProcessingTimeTimeout,
     ).select("machine_id", "sensor_type", "ts", "score")
-    paths = StreamPaths.new(spark, "onsets")
-    await_all(_file_sink(found, paths, "onsets", None))
+    await_all(start_stateful(found, paths, "onsets"))
     return spark.read.parquet(paths.output)
 
 
-def start_pipeline(spark: SparkSession, root: str, model, continuous: bool = False) -> dict[str, tuple]:
-    """Start clean readings, minute KPIs and scores as three queries on one decoded stream.
+def start_pipeline(spark: SparkSession, root: str, model, continuous: bool = False, home: str | None = None) -> dict[str, tuple]:
+    """Start clean readings, and minute KPIs and scores that follow the clean readings table.
 
-    By default each query drains what is available and stops; ``continuous``
-    keeps them running, scoring every two seconds.  Returns
-    ``{name: (query, paths)}``; await them with :func:`await_all`.
+    By default each query drains what is available and stops, the readings before the
+    other two start; ``continuous`` keeps all three running, scoring every two seconds.
+    ``home`` is the folder of their tables and checkpoints; a start with the same folder
+    goes on where the last one stopped.  Returns ``{name: (query, paths)}``; await them
+    with :func:`await_all`.
     """
-    decoded = decoded_stream(spark, root)
-    readings = clean_from_decoded(decoded, keep_arrival=True)
+    home = home or run_dir(spark, "live")
+    paths = {n: StreamPaths(os.path.join(home, n), os.path.join(home, "checkpoints", n)) for n in ("clean_readings", "minute_kpis", "scores")}
     live = {"processingTime": "0 seconds"} if continuous else None
-    scoring = {"processingTime": SCORING_EVERY} if continuous else None
-    out = {}
-    for name, df, trig in [
-        ("clean_readings", readings.drop("arrival_ts"), live),
-        ("minute_kpis", kpi_stream_from_decoded(decoded), live),
-        ("scores", score_stream(readings, model), scoring),
-    ]:
-        paths = StreamPaths.new(spark, f"live_{name}")
-        out[name] = (_file_sink(df, paths, f"live_{name}", trig), paths)
-    return out
+    clean = start_clean_readings(decoded_stream(spark, root), paths["clean_readings"], live)
+    if not continuous:
+        await_all(clean)
+    kpis = _file_sink(kpi_stream(stored_readings(spark, paths["clean_readings"])), paths["minute_kpis"], "live_minute_kpis", live)
+    scored = score_stream(stored_readings(spark, paths["clean_readings"]), model)
+    scores = start_stateful(scored, paths["scores"], "live_scores", {"processingTime": SCORING_EVERY} if continuous else None)
+    return {"clean_readings": (clean, paths["clean_readings"]), "minute_kpis": (kpis, paths["minute_kpis"]), "scores": (scores, paths["scores"])}
 
 
 def live_monitoring(spark: SparkSession, root: str) -> DataFrame:

@@ -140,17 +140,17 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     wanted = nodes.select("node", "doc").join(members, "node").select(F.col("doc").alias(id_column)).distinct()
     sets = stored(docs.join(wanted, id_column, "left_semi").transform(node_sets, id_column, text_column, words).dropDuplicates(["node"]), "near-duplicates")
 
-    links = groups = None
+    groups = None
     turn = 0
     while True:
         pairs = centre_pairs(buckets, groups, turn)
         if groups is None:  # first each node with the centre that it meets most often, then whatever still lies apart
             pairs = pairs.groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b"))
-        found = stored(confirmed(pairs.select("a", "b"), sets, percent), "near-duplicates")
+        found = stored(confirmed(pairs.select("a", "b"), sets, percent), "near-duplicates", narrow=True)
         if groups is not None and found.isEmpty():
             break
-        links = found if links is None else links.union(found)
-        groups = stored(connected_components(links), "near-duplicates")
+        links = found if groups is None else groups.toDF("a", "b").union(found)
+        groups = stored(connected_components(links), "near-duplicates", narrow=True)
         turn += 1
 
     named = nodes.select("node", "doc").join(groups, "node")

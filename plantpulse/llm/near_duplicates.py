@@ -87,16 +87,17 @@ def node_sets(docs: DataFrame, id_column: str, text_column: str, words: int) ->
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets share at least ``percent`` of their union."""
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("sb"))
+    """The pairs (``a``, ``b``) whose sets share at least ``percent`` of their union; only the sets of these pairs are moved."""
+    used = sets.join(pairs.select(F.explode(F.array("a", "b")).alias("node")), "node", "left_semi")
+    left = used.select(F.col("node").alias("a"), F.col("shingles").alias("sa"))
+    right = used.select(F.col("node").alias("b"), F.col("shingles").alias("sb"))
     shared = F.size(F.array_intersect("sa", "sb")).cast("long")
     near = pairs.join(left, "a").join(right, "b").where(F.least(F.size("sa"), F.size("sb")) * 100 >= F.greatest(F.size("sa"), F.size("sb")) * percent)
     return near.where(shared * 100 >= (F.size("sa") + F.size("sb") - shared) * percent).select("a", "b")
 
 
 def centre_pairs(buckets: DataFrame, groups: DataFrame | None, turn: int) -> DataFrame:
-    """Pairs (``a``, ``b``) of bucket members with a centre of their bucket, and the number ``n`` of times that they meet.
+    """Pairs (``a``, ``b``) of bucket members with a centre of their bucket, one row for each time that they meet.
 
     Every bucket has centres, and so has every part of it that agrees in one more
     short key, where close neighbours meet however large the bucket is.  Pairs in one
@@ -114,7 +115,7 @@ def centre_pairs(buckets: DataFrame, groups: DataFrame | None, turn: int) -> Dat
         met = placed.join(several.where("c0 < c1").select(level, "centres"), level).select("node", "component", F.explode("centres").alias("centre"))
         met = met.where("component != centre.component").select(F.col("node").alias("a"), F.col("centre.node").alias("b"))
         out = met if out is None else out.union(met)
-    return out.groupBy("a", "b").agg(F.count("*").alias("n"))
+    return out
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -141,12 +142,18 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     sets = stored(docs.join(wanted, id_column, "left_semi").transform(node_sets, id_column, text_column, words).dropDuplicates(["node"]), "near-duplicates")
 
     groups = None
+    tested = None
     turn = 0
     while True:
         pairs = centre_pairs(buckets, groups, turn)
         if groups is None:  # first each node with the centre that it meets most often, then whatever still lies apart
-            pairs = pairs.groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b"))
-        found = stored(confirmed(pairs.select("a", "b"), sets, percent), "near-duplicates", narrow=True)
+            pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("n")).groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b"))
+        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        if tested is not None:  # a pair that has failed once is not compared again
+            pairs = pairs.join(tested, ["a", "b"], "left_anti")
+        pairs = stored(pairs, "near-duplicates", narrow=True)
+        tested = pairs if tested is None else tested.union(pairs)
+        found = stored(confirmed(pairs, sets, percent), "near-duplicates", narrow=True)
         if groups is not None and found.isEmpty():
             break
         links = found if groups is None else groups.toDF("a", "b").union(found)

@@ -10,6 +10,8 @@ minhashes is about the square root of what separate tables would take.
 * A pair is a link only if the full sets confirm it.
 * Links are joined to components; buckets that still hold several components get
   new centres, until a round finds no further link.
+* What still lies apart in a shared bucket is then compared in full.  Sets that reach
+  the threshold share one of their rarest shingles, so these name the pairs to compare.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +33,7 @@ from plantpulse.llm.words import MULTIPLIER, mixed, shingle_sets
 SHORT_KEYS = 8  # short keys in each of the two collections
 HASHES = 3  # minhashes in a short key
 CENTRES = 3  # centres of a bucket in every turn after the first
+SLOTS = 1 << 20  # counters that shingles share by their lowest bits
 
 
 def _sets(batch: pa.RecordBatch, column: str, words: int) -> tuple[list[np.ndarray], np.ndarray]:
@@ -96,6 +100,13 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return near.where(shared * 100 >= (F.size("sa") + F.size("sb") - shared) * percent).select("a", "b")
 
 
+def with_components(buckets: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """Bucket members with their ``component``; a node without links is its own."""
+    if groups is None:
+        return buckets.withColumn("component", F.col("node"))
+    return buckets.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
 def centre_pairs(buckets: DataFrame, groups: DataFrame | None, turn: int) -> DataFrame:
     """Pairs (``a``, ``b``) of bucket members with a centre of their bucket, one row for each time that they meet.
 
@@ -103,10 +114,7 @@ def centre_pairs(buckets: DataFrame, groups: DataFrame | None, turn: int) -> Dat
     short key, where close neighbours meet however large the bucket is.  Pairs in one
     component already are left out.  Each turn has other centres.
     """
-    if groups is None:
-        placed = buckets.withColumn("component", F.col("node"))
-    else:
-        placed = buckets.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = with_components(buckets, groups)
     out = None
     count = CENTRES if turn else 1
     for level in ("key", "finer"):
@@ -118,6 +126,56 @@ def centre_pairs(buckets: DataFrame, groups: DataFrame | None, turn: int) -> Dat
     return out
 
 
+def rarest_shingles(sets: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
+    """The leading shingles of every set, rarest first, that a set within the threshold may share as its first.
+
+    ``rest`` counts the shingles from this one on, and so bounds what two sets share.
+    ``short`` marks those that suffice where the other set is no smaller.
+    """
+    schema = "shingle long, node long, component long, size long, rest long, short boolean"
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = pc.list_value_length(batch.column("shingles")).to_numpy(zero_copy_only=False).astype(np.int64)
+            shingles = batch.column("shingles").flatten().to_numpy()
+            owner = np.repeat(np.arange(len(sizes)), sizes)
+            times = counts[shingles & (SLOTS - 1)]
+            order = np.lexsort((shingles, times, owner))
+            size = sizes[owner]
+            rest = size - np.arange(len(owner)) + offsets_of(sizes)[owner]
+            lead = np.flatnonzero((rest * 100 >= size * percent) & (times[order] > 1))
+            short = rest[lead] * (100 + percent) >= 2 * percent * size[lead]
+            rows = pa.array(owner[lead])
+            columns = [pa.array(shingles[order[lead]]), batch.column("node").take(rows), batch.column("component").take(rows), pa.array(size[lead]), pa.array(rest[lead]), pa.array(short)]
+            yield pa.RecordBatch.from_arrays(columns, names=["shingle", "node", "component", "size", "rest", "short"])
+
+    return sets.select("node", "component", "shingles").mapInArrow(rarest, schema)
+
+
+def pairs_apart(buckets: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Every pair (``a``, ``b``) that may reach the threshold, among nodes whose buckets hold several components.
+
+    Both nodes are in different components.  Members of the largest component of a
+    shingle meet only the others, so a large finished group is not paired with itself.
+    """
+    placed = with_components(buckets, groups)
+    several = placed.groupBy("key").agg(F.min("component").alias("c0"), F.max("component").alias("c1")).where("c0 < c1").select("key")
+    apart = placed.join(several, "key").select("node", "component").distinct()
+    slots = sets.select(F.explode("shingles").alias("x")).groupBy(F.col("x").bitwiseAND(F.lit(SLOTS - 1)).alias("slot")).agg(F.count("*").alias("n")).toArrow()
+    counts = np.zeros(SLOTS, np.uint16)
+    counts[slots.column("slot").to_numpy()] = np.minimum(slots.column("n").to_numpy(), 65_535)
+
+    leads = stored(rarest_shingles(sets.join(apart, "node"), counts, percent), "near-duplicates")
+    sizes = leads.groupBy("shingle", "component").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("shingle").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("components")).where("components > 1")
+    leads = leads.join(largest.select("shingle", "largest"), "shingle").withColumn("inside", F.col("component") == F.col("largest"))
+    sides = F.when(F.col("inside"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    one = leads.where("short").select("shingle", F.explode(sides).alias("inside"), F.col("node").alias("a"), F.col("component").alias("ca"), F.col("size").alias("na"), F.col("rest").alias("ra"))
+    other = leads.select("shingle", "inside", F.col("node").alias("b"), F.col("component").alias("cb"), F.col("size").alias("nb"), F.col("rest").alias("rb"))
+    reach = F.least("ra", "rb") * (100 + percent) >= (F.col("na") + F.col("nb")) * percent
+    return one.join(other, ["shingle", "inside"]).where((F.col("ca") != F.col("cb")) & (F.col("na") <= F.col("nb")) & reach).select("a", "b")
+
+
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """The group of every document: id column, ``n_shingles``, ``component_id`` (smallest id reachable by links) and ``kept`` (it is the document's own id).
 
@@ -144,8 +202,9 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     groups = None
     tested = None
     turn = 0
+    last = False
     while True:
-        pairs = centre_pairs(buckets, groups, turn)
+        pairs = pairs_apart(buckets, groups, sets, percent) if last else centre_pairs(buckets, groups, turn)
         if groups is None:  # first each node with the centre that it meets most often, then whatever still lies apart
             pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("n")).groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b"))
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
@@ -154,10 +213,14 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
         pairs = stored(pairs, "near-duplicates", narrow=True)
         tested = pairs if tested is None else tested.union(pairs)
         found = stored(confirmed(pairs, sets, percent), "near-duplicates", narrow=True)
-        if groups is not None and found.isEmpty():
+        if groups is None or not found.isEmpty():
+            links = found if groups is None else groups.toDF("a", "b").union(found)
+            groups = stored(connected_components(links), "near-duplicates", narrow=True)
+        elif not last:  # centres find no more: compare all that is left
+            last = True
+            continue
+        if last:
             break
-        links = found if groups is None else groups.toDF("a", "b").union(found)
-        groups = stored(connected_components(links), "near-duplicates", narrow=True)
         turn += 1
 
     named = nodes.select("node", "doc").join(groups, "node")

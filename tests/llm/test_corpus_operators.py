@@ -114,6 +114,18 @@ def test_near_duplicates_equal_all_pairs(docs, empty):
     assert near_duplicate_groups(empty).count() == 0
 
 
+def test_near_duplicates_among_texts_of_one_template(spark):
+    """Made-up texts of one template resemble each other at 0.78; only texts 2k and 2k + 1 reach 0.8."""
+    rng = random.Random(5)
+    template, texts = prose(rng, 150), []
+    for k in range(500):
+        shared = " ".join(f"s{k}x{i}" for i in range(8))
+        texts += [f"{template} {shared} " + " ".join(f"{side}{k}x{i}" for i in range(12)) for side in "ab"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicate_groups(table).collect()}
+    assert got == {i: i // 2 * 2 for i in range(1_000)}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(1, i) for i in range(2, 60)] + [(7, 7), (None, 3), (1, 2)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}

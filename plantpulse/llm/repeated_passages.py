@@ -1,16 +1,15 @@
-"""Removing passages that already stand in an earlier document, by sorting sampled suffixes.
+"""Removing passages that already stand in an earlier document, by comparing sampled suffixes.
 
-A passage counts as repeated from 50 bytes on.  Sorting every suffix of a corpus
-would move many times its size, so only some suffixes are sorted: in every 50-byte
+A passage counts as repeated from 50 bytes on.  Comparing every suffix of a corpus
+would move many times its size, so only some suffixes are compared: in every 50-byte
 string, those that begin with its lowest 16-byte gram (by hash).  Equal strings
 choose equal suffixes, so no repeat is missed.
 
-1. Each suffix goes to a bucket by its leading bytes; the splitters between the
-   buckets come from a sample of the texts.
-2. A bucket sorts its suffixes by gram, then by what stands around it, then by
-   document.  Where the whole surroundings are in an earlier document, they are removed.
-3. Where only the gram is, the surroundings are fetched from the texts and compared
-   string by string.
+1. The smallest document of every repeated gram, and of every gram together with what
+   stands around it, is found by aggregation, so no task holds a whole group.
+2. Where the whole surroundings are in an earlier document, they are removed.
+3. Where only the gram is, the surroundings are fetched from the texts, and each of
+   their strings is compared with the smallest document that holds it.
 """
 
 from __future__ import annotations
@@ -24,12 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plantpulse.llm.batches import offsets_of, slices
+from plantpulse.llm.stored import stored
 from plantpulse.llm.words import INVERSE, MULTIPLIER, byte_values, mixed, powers
 
 LENGTH = 50  # bytes of a repeated string
 GRAM = 16  # leading bytes by which suffixes are chosen and grouped
 SPREAD = LENGTH - GRAM  # starts of a string before its chosen suffix
-GRAM_BITS = 40  # bits of a gram's hash; a bucket's number stands above them
 CODEC = pa.Codec("zstd", compression_level=1)
 
 
@@ -73,24 +72,11 @@ def chosen_suffixes(data: np.ndarray, text_at: np.ndarray) -> tuple[np.ndarray,
     return at, text, grams[at], _hashes(sums, begin, end)
 
 
-def leading(data: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """The first four bytes of each suffix as a number that sorts like them."""
-    return (data[at].astype(np.int64) << 24) | (data[at + 1].astype(np.int64) << 16) | (data[at + 2].astype(np.int64) << 8) | data[at + 3]
-
-
 def _joined(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     parts = [t.encode() for t in texts.to_pylist()]
     return np.frombuffer(b"".join(parts), np.uint8), offsets_of([len(p) for p in parts])
 
 
-def splitters(texts: DataFrame, buckets: int, sample: int = 2_000) -> np.ndarray:
-    """Leading bytes that part the suffixes of about ``sample`` texts into equal buckets."""
-    rows = texts.select(F.substring("text", 1, 4_000).alias("text")).where(F.pmod("version", F.lit(997)) == 0).limit(sample).collect()
-    data, text_at = _joined(pa.array([r["text"] for r in rows], pa.string()))
-    at = chosen_suffixes(data, text_at)[0]
-    return np.unique(np.quantile(leading(data, at), np.linspace(0, 1, buckets + 1)[1:-1])) if len(at) else np.zeros(0)
-
-
 def compressed(data: bytes) -> bytes:
     return CODEC.compress(data, asbytes=True)
 
@@ -101,20 +87,6 @@ def unpacked(batch: pa.RecordBatch) -> Iterator[bytes]:
         yield CODEC.decompress(data, size, asbytes=True) if size else b""
 
 
-def _whole(batches: Iterator[pa.RecordBatch]) -> pa.Table | None:
-    found = [b for b in batches if b.num_rows]
-    return pa.Table.from_batches(found) if found else None
-
-
-def _first_of(order: np.ndarray, *keys: np.ndarray) -> np.ndarray:
-    """For rows sorted by ``order``, the row that comes first among those with equal keys."""
-    new = np.ones(len(order), bool)
-    new[1:] = np.logical_or.reduce([k[order][1:] != k[order][:-1] for k in keys])
-    out = np.empty(len(order), np.int64)
-    out[order] = order[new][np.cumsum(new) - 1]
-    return out
-
-
 def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Every text without the bytes that are covered by a 50-byte string of a document with a smaller id.
 
@@ -126,8 +98,6 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     texts = docs.select(F.col(id_column).cast("long").alias("doc"), F.coalesce(text_column, F.lit("")).alias("text")).withColumn("version", F.xxhash64("text"))
     known = texts.where("doc is not null")
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
-    bounds = splitters(known, buckets)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 2_000_000):
@@ -135,63 +105,34 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
             at, text, gram, around = chosen_suffixes(data, text_at)
             if len(at):
                 rows = pa.array(text)
-                bucket = np.searchsorted(bounds, leading(data, at))
                 place = (around.view(np.int64) >> 32 << 32) | (at - text_at[text])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array((bucket << GRAM_BITS) | (gram >> np.uint64(64 - GRAM_BITS)).astype(np.int64)), pa.array(place), batch.column("doc").take(rows), batch.column("version").take(rows)],
+                    [pa.array(gram.view(np.int64)), pa.array(place), batch.column("doc").take(rows), batch.column("version").take(rows)],
                     names=["gram", "place", "doc", "version"],
                 )
 
-    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _whole(batches)
-        if table is None:
-            return
-        gram, place, doc = (table.column(c).to_numpy() for c in ("gram", "place", "doc"))
-        around = place >> 32
-        same_gram = doc[_first_of(np.lexsort((doc, gram)), gram)]
-        same_all = doc[_first_of(np.lexsort((doc, around, gram)), gram, around)]
-        whole = same_all < doc
-        partly = ~whole & (same_gram < doc)
-        compared = ~whole & np.isin(gram, np.unique(gram[partly]))
-        keep = np.flatnonzero(whole | compared)
-        at = (place[keep] & 0xFFFFFFFF).astype(np.int32)
-        out = table.select(["doc", "version"]).take(pa.array(keep)).append_column("at", pa.array(at)).append_column("gram", pa.array(gram[keep], mask=whole[keep]))
-        yield from out.to_batches(50_000)
-
     suffixes = known.mapInArrow(choose, "gram long, place long, doc long, version long")
-    repeated = suffixes.repartition(F.shiftright("gram", GRAM_BITS)).mapInArrow(sort, "doc long, version long, at int, gram long")
-
-    def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    shared = suffixes.groupBy("gram").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high").select("gram")
+    places = stored(suffixes.join(shared, "gram").withColumn("around", F.shiftright("place", 32)), "repeated-passages")
+    alike = stored(places.groupBy("gram", "around").agg(F.min("doc").alias("first")), "repeated-passages")
+    differing = alike.groupBy("gram").agg(F.min("first").alias("low"), F.max("first").alias("high")).where("low < high").select("gram")
+    at = F.col("place").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int").alias("at")
+    met = places.join(alike, ["gram", "around"])
+    whole = met.where("first < doc").select("doc", "version", at)
+    compared = met.where("first = doc").join(differing, "gram").select("doc", "version", at)
+
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A hash of each 50-byte string around the places, and where it begins."""
         for batch in slices(batches, "packed"):
-            rows = {c: [] for c in ("gram", "doc", "version", "begin", "bytes")}
             for data, doc, version, found in zip(unpacked(batch), *(batch.column(c).to_pylist() for c in ("doc", "version", "places"))):
-                for place in found:
-                    begin = max(place["at"] - SPREAD, 0)
-                    for c, v in zip(rows, (place["gram"], doc, version, begin, data[begin : place["at"] + LENGTH])):
-                        rows[c].append(v)
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(v, kind) for v, kind in zip(rows.values(), kinds)], names=list(rows))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _whole(batches)
-        if table is None:
-            return
-        data, piece_at = np.frombuffer(b"".join(table.column("bytes").to_pylist()), np.uint8), offsets_of([len(b) for b in table.column("bytes").to_pylist()])
-        doc, gram = table.column("doc").to_numpy(), table.column("gram").to_numpy().view(np.uint64)
-        counts = np.diff(piece_at) - LENGTH + 1
-        owner = np.repeat(np.arange(len(counts)), counts)
-        inner = np.arange(len(owner)) - np.repeat(offsets_of(counts)[:-1], counts)
-        starts = piece_at[owner] + inner
-        strings = _hashes(_prefix_hashes(data), starts, starts + LENGTH) ^ gram[owner]
-        first = doc[owner][_first_of(np.lexsort((doc[owner], strings)), strings)]
-        hit = np.flatnonzero(first < doc[owner])
-        new = np.ones(len(hit), bool)
-        new[1:] = (np.diff(hit) != 1) | (np.diff(owner[hit]) != 0)
-        runs, last = hit[new], hit[np.concatenate([new[1:], [True]])[: len(hit)]] if len(hit) else hit
-        begin = table.column("begin").to_numpy()[owner[runs]]
-        rows = table.select(["doc", "version"]).take(pa.array(owner[runs]))
-        rows = rows.append_column("begin", pa.array((begin + inner[runs]).astype(np.int32))).append_column("end", pa.array((begin + inner[last] + LENGTH).astype(np.int32)))
-        yield from rows.to_batches(50_000)
+                sums = _prefix_hashes(np.frombuffer(data, np.uint8))
+                places = np.array(found, np.int64)
+                starts = np.unique(places[:, None] - np.arange(SPREAD + 1))
+                starts = starts[(starts >= 0) & (starts <= len(data) - LENGTH)]
+                for k in range(0, len(starts), 50_000):
+                    part = starts[k : k + 50_000]
+                    hashes = _hashes(sums, part, part + LENGTH).view(np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(np.full(len(part), doc)), pa.array(np.full(len(part), version)), pa.array(part.astype(np.int32))], names=["string", "doc", "version", "begin"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -201,11 +142,12 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     packed = known.mapInArrow(pack, "doc long, version long, size long, packed binary")
     packed = packed.where("doc is not null and version is not null").repartition("doc", "version")  # shuffled once for both joins
-    partly = repeated.where("gram is not null").groupBy("doc", "version").agg(F.collect_list(F.struct("gram", "at")).alias("places"))
-    pieces = packed.join(partly, ["doc", "version"]).mapInArrow(surroundings, "gram long, doc long, version long, begin int, bytes binary")
-    shared = pieces.repartition("gram").mapInArrow(compare, "doc long, version long, begin int, end int")
-    whole = repeated.where("gram is null").select("doc", "version", F.greatest(F.col("at") - SPREAD, F.lit(0)).alias("begin"), (F.col("at") + LENGTH).alias("end"))
-    spans = shared.union(whole).groupBy("doc", "version").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
+    wanted = compared.groupBy("doc", "version").agg(F.collect_set("at").alias("places"))
+    pieces = packed.join(wanted, ["doc", "version"]).mapInArrow(strings, "string long, doc long, version long, begin int")
+    earliest = pieces.groupBy("string").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last").select("string", "first")
+    partly = pieces.join(earliest, "string").where("first < doc").select("doc", "version", "begin", (F.col("begin") + LENGTH).alias("end"))
+    whole = whole.select("doc", "version", F.greatest(F.col("at") - SPREAD, F.lit(0)).alias("begin"), (F.col("at") + LENGTH).alias("end"))
+    spans = partly.union(whole).groupBy("doc", "version").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "packed"):

@@ -151,6 +151,11 @@ def test_repeated_strings_equal_a_byte_by_byte_search(docs, empty):
     assert without_repeats(empty).count() == 0
 
 
+def test_shared_passages_are_not_gathered_in_one_task(docs):
+    plan = without_repeats(docs)._jdf.queryExecution().analyzed().toString()
+    assert {re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"RepartitionByExpression \[([^]]*)\]", plan)} == {"doc, version"}
+
+
 def test_benchmark_items_are_found_whatever_surrounds_them(spark, docs, empty):
     rng = random.Random(9)
     items = [(i, prose(rng, n)) for i, n in enumerate((14, 30, 45, 80, 200))] + [(9, "too short"), (10, None), (None, prose(rng, 30))]

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from plantpulse.llm.stored import stored
 
 #: Window lengths in words, by the least item length that uses them; odd, so that no bit is undecided.
-WINDOWS = {7: 13, 15: 29, 31: 70}
+#: From these lengths on, more windows lie wholly inside an item than a similarity of 0.8 lets word changes touch.
+WINDOWS = {7: 13, 15: 59}
 BITS = 56
 BLOCKS = 4
 RADIUS = BLOCKS - 1

@@ -156,6 +156,22 @@ def test_shared_passages_are_not_gathered_in_one_task(docs):
     assert {re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"RepartitionByExpression \[([^]]*)\]", plan)} == {"doc, version"}
 
 
+def test_benchmark_items_with_changed_words_are_found(spark):
+    """Made-up items in which as many words are changed as the similarity of 0.8 allows."""
+    rng = random.Random(11)
+    items = [(i, prose(rng, n)) for i, n in enumerate((58, 72, 190))]
+    texts = []
+    for i, item in items:
+        for k in range(30):
+            words = item.split()
+            for turn in range((len(words) - 4) // 54):
+                at = k % 15 + 5 + 60 * turn
+                words[at : at + 2] = ["changed", "words"]
+            texts.append((100 * i + k, prose(rng, k) + " " + " ".join(words) + " " + prose(rng, 20)))
+    found = benchmark_matches(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(d, d // 100) for d, _ in texts]
+
+
 def test_benchmark_items_are_found_whatever_surrounds_them(spark, docs, empty):
     rng = random.Random(9)
     items = [(i, prose(rng, n)) for i, n in enumerate((14, 30, 45, 80, 200))] + [(9, "too short"), (10, None), (None, prose(rng, 30))]

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantpulse.llm.decontamination import benchmark_matches
+from plantpulse.llm.fingerprints import fingerprint_groups
 from plantpulse.llm.labelled import held_out
 from plantpulse.llm.line_quality import quality_scores
 from plantpulse.llm.line_rules import retention
 from plantpulse.llm.near_duplicates import near_duplicate_groups
 from plantpulse.llm.packing import pack_documents
 from plantpulse.llm.personal_data import personal_spans
+from plantpulse.llm.ranked_search import ranked_search
 from plantpulse.llm.repeated_passages import without_repeats
 from plantpulse.llm.token_counts import token_counts
 from plantpulse.llm.toxicity import toxicity_scores
@@ -79,3 +81,14 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Personal data in every document: strict findings as counts and a checksum, and all spans."""
     found = personal_spans(table(spark, root, "documents"))
     return found.withColumn("base_sha256", F.sha2(F.encode("base_spans", "UTF-8"), 256)).drop("base_spans")
+
+
+def fingerprint_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint of every document and its group of documents with nearly the same one, at three words a window."""
+    groups = fingerprint_groups(table(spark, root, "documents"), words=3)
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def benchmark_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranked_search(table(spark, root, "documents"), table(spark, root, "benchmark"), top=20)

@@ -32,3 +32,8 @@ def floor_time(ts: Column, seconds: int) -> Column:
     """Timestamp truncated to a multiple of ``seconds`` of UTC epoch time."""
     step = F.lit(seconds * 1_000_000)
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / step) * step)
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """Seconds from ``start`` to ``end``, with fractions."""
+    return (F.unix_micros(end) - F.unix_micros(start)) / F.lit(1_000_000.0)

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantpulse.operators.features import FEATURES
+from plantpulse.operators.scan import running_totals
 
 TREES = 30
 DEPTH = 6
@@ -80,6 +81,23 @@ def exact_auc(scored: DataFrame, score_col: str = "score", label_col: str = "lab
     return float(ev.evaluate(scored.select(F.col(score_col).cast("double"), F.col(label_col).cast("double"))))
 
 
+def auc_by_group(scored: DataFrame, group: str) -> DataFrame:
+    """Readings, positives and the exact area under the ROC curve for each value of ``group``.
+
+    The area is the share of (positive, negative) pairs in which the positive scores
+    higher, ties counting one half.  Rows are counted by score first; the negatives below
+    each score are a running total, so no group is sorted in one task.  NULL without both labels.
+    """
+    labels = [F.count_if(F.col("label") == v).cast("long").alias(n) for v, n in ((1, "pos"), (0, "neg"))]
+    counts = scored.groupBy(group, "score").agg(*labels)
+    ranked = running_totals(counts, [group], [F.col("score")], {"below": F.col("neg")})
+    won = F.sum(F.col("pos").cast("double") * (F.col("below") + F.col("neg") / F.lit(2.0)))
+    pairs = F.sum("pos").cast("double") * F.sum("neg")
+    return ranked.groupBy(group).agg(
+        F.sum(F.col("pos") + F.col("neg")).alias("readings"), F.sum("pos").alias("positives"), F.try_divide(won, pairs).alias("auc")
+    )
+
+
 def confusion(scored: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
     """Confusion counts, precision and recall with positive meaning ``score > cutoff``."""
     pos = F.col("score") > cutoff

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantpulse.functions.timeparse import floor_time
@@ -41,6 +41,33 @@ def late_readings(readings: DataFrame, delay_seconds: int = 30, width_seconds: i
     )
 
 
+def with_span(readings: DataFrame, span_hours: int) -> DataFrame:
+    """Add ``batch_start``: the start of the span of arrivals that a reading belongs to, counted from midnight UTC."""
+    return readings.withColumn("batch_start", floor_time(F.col("arrival_ts"), span_hours * 3600))
+
+
+def newest_by_span(readings: DataFrame) -> DataFrame:
+    """The newest reading time of each span of arrivals."""
+    return readings.groupBy("batch_start").agg(F.max("ts").alias("newest"))
+
+
+def dropped_by_span(readings: DataFrame, newest: DataFrame, delay_seconds: int = 30, width_seconds: int = 60) -> DataFrame:
+    """Readings whose KPI window was closed before their span of arrivals began.
+
+    A span's watermark is the newest time of all earlier spans, minus the delay.  There is
+    one row for each span, so the watermarks are few however many readings there are.
+    """
+    earlier = Window.orderBy("batch_start").rowsBetween(Window.unboundedPreceding, -1)
+    watermark = F.max("newest").over(earlier) - F.make_dt_interval(secs=F.lit(delay_seconds))
+    spans = newest.groupBy("batch_start").agg(F.max("newest").alias("newest")).select("batch_start", watermark.alias("watermark"))
+    window_end = floor_time(F.col("ts"), width_seconds) + F.make_dt_interval(secs=F.lit(width_seconds))
+    return (
+        readings.join(spans, "batch_start")
+        .filter(window_end <= F.col("watermark"))
+        .select("msg_partition", "msg_offset", "batch_start", "machine_id", "sensor_type", "ts", "arrival_ts", "watermark")
+    )
+
+
 def reading_duplicates(readings: DataFrame) -> DataFrame:
     """Series instants reported more than once, with how many and how different."""
     return (
@@ -116,28 +143,44 @@ def logged_states(log: DataFrame) -> DataFrame:
     return known.groupBy("machine_id", "started").agg(F.max_by("state", "entry_id").alias("state"))
 
 
-def readings_with_state(readings: DataFrame, intervals: DataFrame) -> DataFrame:
-    """Each reading with its machine's latest recorded state at or before the reading time.
+def latest_before(rows: DataFrame, marks: DataFrame, mark: Column, out: str) -> DataFrame:
+    """Add ``out``: of the marks of the row's machine at or before its ``ts``, the latest.
 
-    An as-of join without pairs: interval starts and readings are unioned per
-    machine, ordered by time (a state change at the same instant counts), and
-    each reading takes the latest start before it, hour by hour with an exact
-    carry across hours.  Readings without a machine or time are left out;
-    readings before the machine's first status get a NULL state.
+    ``marks`` has ``machine_id`` and ``started``; ``mark`` is a struct of its columns that
+    begins with ``started``.  An as-of join without pairs: marks and rows are unioned per
+    machine, ordered by time (a mark at the same instant counts), and each row takes the
+    latest mark before it, hour by hour with an exact carry across hours.  Rows without
+    a machine or time are left out; rows before the first mark get NULL.
     """
-    timed = readings.filter(F.col("ts").isNotNull() & F.col("machine_id").isNotNull())
+    timed = rows.filter(F.col("ts").isNotNull() & F.col("machine_id").isNotNull())
     cols = timed.columns
-    starts = intervals.select(
-        "machine_id",
-        F.col("started").alias("ts"),
-        F.struct("started", "state").alias("_mark"),
-        F.lit(0).alias("_is_reading"),
-    )
-    rows = timed.withColumn("_is_reading", F.lit(1))
-    both = rows.unionByName(starts, allowMissingColumns=True)
-    order = [F.col("ts").asc(), F.col("_is_reading").asc()]
-    marked = last_marker_at_or_before(both, ["machine_id"], order, "_mark", hour_bucket(F.col("ts")), "_state")
-    return marked.filter(F.col("_is_reading") == 1).select(*cols, F.col("_state.state").alias("state"))
+    starts = marks.select("machine_id", F.col("started").alias("ts"), mark.alias("_mark"), F.lit(0).alias("_is_row"))
+    both = timed.withColumn("_is_row", F.lit(1)).unionByName(starts, allowMissingColumns=True)
+    order = [F.col("ts").asc(), F.col("_is_row").asc()]
+    marked = last_marker_at_or_before(both, ["machine_id"], order, "_mark", hour_bucket(F.col("ts")), out)
+    return marked.filter(F.col("_is_row") == 1).select(*cols, out)
+
+
+def readings_with_state(readings: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Each reading with its machine's latest recorded state at or before the reading time; NULL before the first one."""
+    placed = latest_before(readings, intervals, F.struct("started", "state"), "_state")
+    return placed.select(*readings.columns, F.col("_state.state").alias("state"))
+
+
+def abnormal_periods(log: DataFrame, normal: str = "NORMAL") -> DataFrame:
+    """Periods in which a machine's controller logged other states than ``normal``: ``machine_id``, ``started`` and ``ended`` (NULL while open).
+
+    Of several entries for one machine and instant the last one counts.  An entry without
+    a state is not abnormal and ends a period.
+    """
+    last = log.filter(F.col("machine_id").isNotNull() & F.col("started_at").isNotNull()).groupBy("machine_id", F.col("started_at").alias("started")).agg(F.max_by("state", "entry_id").alias("state"))
+    entries = last.select("machine_id", "started", F.coalesce(F.upper(F.trim("state")) != normal, F.lit(False)).alias("abnormal"))
+    order = F.col("started")
+    before = lag_of("_prev", "abnormal", 1)
+    placed = previous_rows(entries, ["machine_id"], [order.asc()], ["abnormal"], 1, hour_bucket(order))
+    turns = placed.filter(F.coalesce(before, F.lit(False)) != F.col("abnormal")).drop("_prev")
+    following = previous_rows(turns, ["machine_id"], [order.desc()], ["started"], 1, -hour_bucket(order))
+    return following.filter("abnormal").select("machine_id", "started", lag_of("_prev", "started", 1).alias("ended"))
 
 
 def inside_interventions(readings: DataFrame, log: DataFrame, as_of: Column) -> DataFrame:
@@ -158,3 +201,18 @@ def inside_interventions(readings: DataFrame, log: DataFrame, as_of: Column) ->
     order = [F.col("ts").asc(), F.col("_kind").asc()]
     counted = running_total(both, ["machine_id"], order, "_delta", hour_bucket(F.col("ts")), "_open")
     return counted.filter(F.col("_kind") == 1).select(*cols, (F.col("_open") > 0).alias("in_intervention"))
+
+
+def next_intervention(rows: DataFrame, log: DataFrame) -> DataFrame:
+    """Add ``intervention_id``: the first intervention on the row's machine at or after its ``ts``; rows without one are left out.
+
+    The as-of join of :func:`latest_before` with time running backwards.  Of
+    interventions that start together, the one with the smallest id is the first.
+    """
+    backwards = lambda ts: -F.unix_micros(ts)
+    mark = F.struct(backwards(F.col("started_at")).alias("at"), (-F.col("intervention_id")).alias("id"))
+    starts = log.select("machine_id", F.col("started_at").alias("ts"), mark.alias("_mark"), F.lit(0).alias("_is_row"))
+    both = rows.withColumn("_is_row", F.lit(1)).unionByName(starts, allowMissingColumns=True)
+    order = [F.col("ts").desc(), F.col("_is_row").asc()]
+    marked = last_marker_at_or_before(both, ["machine_id"], order, "_mark", -hour_bucket(F.col("ts")), "_next")
+    return marked.filter((F.col("_is_row") == 1) & F.col("_next").isNotNull()).select(*rows.columns, (-F.col("_next.id")).alias("intervention_id"))

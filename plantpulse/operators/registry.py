@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plantpulse.operators.scan import last_before, running_totals
 
 REGISTRY_COLUMNS = [
     "machine_id",
@@ -56,6 +57,35 @@ def _flip(enabled: Column, flips: Column) -> Column:
     return F.when(odd, ~enabled).otherwise(enabled)
 
 
+def change_log(registry: DataFrame, changes: DataFrame) -> DataFrame:
+    """What each request did to the registry as it stood at that moment.
+
+    The last ``add`` or ``delete`` before a request decides whether its machine was there,
+    and the toggles since then decide its flag; both are found by scans that spread a
+    machine with very many requests over several tasks.
+    """
+    keys, order = ["machine_id"], ["requested_at", "request_id"]
+    toggle, add, delete = (F.col("action") == a for a in ("toggle", "add", "delete"))
+    counted = running_totals(changes, keys, [F.col(c) for c in order], {"_toggles": toggle.cast("long")})
+    settled = F.when(add | delete, F.struct(add.alias("present"), F.col("_toggles").alias("toggles")))
+    placed = last_before(counted, keys, order, settled, "_settled")
+    known = registry.select("machine_id", F.lit(True).alias("_registered"), F.col("enabled").alias("_enabled"))
+    found = placed.join(known, "machine_id", "left")
+
+    first = F.col("_settled").isNull()
+    present = F.when(first, F.col("_registered").isNotNull()).otherwise(F.col("_settled.present"))
+    since = F.col("_toggles") - F.coalesce("_settled.toggles", F.lit(0))
+    before = F.when(present, _flip(F.when(first, F.col("_enabled")).otherwise(F.lit(True)), since))
+    outcome = (
+        F.when(add, F.when(present, "updated").otherwise("inserted"))
+        .when(toggle, F.when(present, "toggled").otherwise("not found"))
+        .when(delete, F.when(present, "deleted").otherwise("unchanged"))
+        .otherwise("ignored")
+    )
+    after = F.when(add, F.lit(True)).when(toggle, ~before).when(delete, F.lit(None)).otherwise(before)
+    return found.select("request_id", "requested_at", "action", "machine_id", outcome.alias("outcome"), after.alias("enabled_after"))
+
+
 def upsert_machines(registry: DataFrame, changes: DataFrame, now) -> DataFrame:
     """Apply all ``add`` requests at once.
 

@@ -51,3 +51,19 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     same = [F.col(BLOCK) == F.col("_of"), *(F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys)]
     joined = scanned.join(carried, same)
     return joined.select(*columns, *((F.col(f"_in_{n}") + F.col(f"_carry_{n}")).alias(n) for n in before), *whole)
+
+
+def last_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], marker: Column, out: str) -> DataFrame:
+    """Add ``out``: the last ``marker`` that is not NULL among the earlier rows of the group.
+
+    ``order`` names the columns that decide the place of every row.
+    """
+    columns = df.columns
+    placed = in_blocks(df, keys, [F.col(c) for c in order]).withColumn("_marker", marker)
+    latest = placed.groupBy(*keys, BLOCK).agg(F.max_by("_marker", F.when(F.col("_marker").isNotNull(), F.struct(*order))).alias("_latest"))
+    earlier = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    carried = latest.select(*(F.col(k).alias(f"_key_{k}") for k in keys), F.col(BLOCK).alias("_of"), F.last("_latest", ignorenulls=True).over(earlier).alias("_carry"))
+    inside = Window.partitionBy(*keys, BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    scanned = placed.withColumn("_in", F.last("_marker", ignorenulls=True).over(inside))
+    same = [F.col(BLOCK) == F.col("_of"), *(F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys)]
+    return scanned.join(carried, same).select(*columns, F.coalesce("_in", "_carry").alias(out))

@@ -13,7 +13,8 @@ from plantpulse.functions.display import (
     two_decimals,
     unit,
 )
-from plantpulse.operators import alerts
+from plantpulse.functions.timeparse import seconds_between, utc_date
+from plantpulse.operators import alerts, quality, transform
 from plantpulse.operators.kpi import hourly_quantiles
 from plantpulse.session import pin_utc
 from plantpulse.sources.sinks import write_snapshot
@@ -199,6 +200,42 @@ def alert_lead_time(spark: SparkSession, root: str, limits: dict | None = None)
                     lead.alias("lead_seconds"))
 
 
+def live_alert_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Stored alerts against the recorded operating states: hits, false alarms and misses per day and sensor type."""
+    scores = _scores(spark, root)
+    states = quality.logged_states(read_table(spark, root, "state_log"))
+    labelled = transform.label_readings(quality.readings_with_state(scores, states), F.col("state")).filter(F.col("label").isNotNull())
+    alert, bad = F.col("score") >= alerts.ALERT_THRESHOLD, F.col("label") == 1
+    counts = {"tp": alert & bad, "fp": alert & ~bad, "fn": ~alert & bad, "tn": ~alert & ~bad}
+    daily = labelled.groupBy(utc_date(F.col("ts")).alias("day"), "sensor_type").agg(*(F.count_if(c).cast("bigint").alias(n) for n, c in counts.items()))
+    share = lambda other: F.try_divide(F.col("tp"), F.col("tp") + F.col(other)).cast("double")
+    return daily.select("*", share("fp").alias("precision"), share("fn").alias("recall"))
+
+
+def detection_delay(spark: SparkSession, root: str) -> DataFrame:
+    """For every abnormal period of a machine, its scores and how long the first alert took; missed periods have none."""
+    periods = quality.abnormal_periods(read_table(spark, root, "state_log"))
+    placed = quality.latest_before(_scores(spark, root), periods, F.struct("started", "ended"), "_period")
+    inside = placed.filter(F.col("_period.ended").isNull() & F.col("_period.started").isNotNull() | (F.col("ts") < F.col("_period.ended")))
+    alert_ts = F.when(F.col("score") >= alerts.ALERT_THRESHOLD, F.col("ts"))
+    found = inside.groupBy("machine_id", F.col("_period.started").alias("started")).agg(F.count("*").alias("scores"), F.min(alert_ts).alias("first_alert_ts"))
+    delay = seconds_between(F.col("started"), F.col("first_alert_ts"))
+    return periods.join(found, ["machine_id", "started"], "left").select(
+        "machine_id", F.col("started").alias("started_at"), F.col("ended").alias("ended_at"), F.coalesce("scores", F.lit(0)).alias("scores"), "first_alert_ts", delay.alias("delay_seconds")
+    )
+
+
+def maintenance_warnings(spark: SparkSession, root: str) -> DataFrame:
+    """For every intervention, the alerts of its machine since the one before, and how far ahead the first of them came."""
+    log = read_table(spark, root, "maintenance_log")
+    found = alerts.alerts(_scores(spark, root)).filter(F.col("ts").isNotNull() & F.col("machine_id").isNotNull())
+    warned = quality.next_intervention(found, log).groupBy("intervention_id").agg(F.count("*").alias("alerts"), F.min("ts").alias("first_alert_ts"))
+    return log.join(warned, "intervention_id", "left").select(
+        "intervention_id", "machine_id", "kind", "started_at", F.coalesce("alerts", F.lit(0)).alias("alerts"), "first_alert_ts",
+        seconds_between(F.col("first_alert_ts"), F.col("started_at")).alias("warning_seconds"),
+    )
+
+
 def dashboard_summary(spark: SparkSession, root: str) -> DataFrame:
     """One status row: machine counts, recent onsets per type, the current alert level and time.
 

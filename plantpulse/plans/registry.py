@@ -21,13 +21,18 @@ def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
 def apply_machine_changes(spark: SparkSession, root: str) -> DataFrame:
     """Replay all requests in order and write the new registry snapshot.
 
-    Toggles of unknown ids are reported in a snapshot of their own.
+    Toggles of machines that were not registered at that moment are reported in a snapshot of their own.
     """
     registry, changes = _read(spark, root, "machine_registry"), _read(spark, root, "machine_changes")
-    write_snapshot(reg.unknown_toggle_ids(registry, changes), spark, "unknown_toggles")
+    write_snapshot(reg.change_log(registry, changes).filter("outcome = 'not found'"), spark, "unknown_toggles")
     return write_snapshot(reg.apply_changes(registry, changes), spark, "machine_registry")
 
 
+def machine_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """The outcome of every registry request, and the machine's enabled flag right after it."""
+    return reg.change_log(_read(spark, root, "machine_registry"), _read(spark, root, "machine_changes"))
+
+
 def upsert_machines(spark: SparkSession, root: str, now: str = DEFAULT_NOW) -> DataFrame:
     """All add requests applied at once."""
     return reg.upsert_machines(_read(spark, root, "machine_registry"), _read(spark, root, "machine_changes"), now)

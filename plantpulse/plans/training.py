@@ -7,8 +7,6 @@ keeps executor loss from re-running the feature lineage.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,16 +16,14 @@ from plantpulse.operators import features as feat
 from plantpulse.operators import model as mdl
 from plantpulse.operators import quality, transform
 from plantpulse.plans.telemetry import clean
-from plantpulse.session import pin_utc, run_dir, shared_dir
-from plantpulse.sources.sinks import write_snapshot
+from plantpulse.session import pin_utc, shared_dir
+from plantpulse.sources.sinks import append_rows, write_snapshot
 from plantpulse.sources.tables import read_table
+from plantpulse.sources.versions import address, newest, publish
 
 SPLIT = (0.8, 0.2)
 TUNE_GRID = [(trees, depth) for trees in (30, 100) for depth in (5, 10, 15)]
 
-# Saved model folders of this session, by training-set folder: models load once.
-_SAVED: dict[tuple[str, str], str] = {}
-
 
 def _training(spark: SparkSession, root: str) -> DataFrame:
     pin_utc(spark)
@@ -129,8 +125,8 @@ def lookahead_labels(spark: SparkSession, root: str) -> DataFrame:
 def export_training_set(spark: SparkSession, root: str) -> DataFrame:
     """Write the training set as JSON Lines in the wire field names; returns the lines.
 
-    Each export goes to a new folder of the shared folder; the newest one is
-    the current export.
+    All exports of a training set share one address; a new one takes the place of the
+    last there, once it is complete.
     """
     t = _training(spark, root)
     obj = F.struct(
@@ -141,8 +137,7 @@ def export_training_set(spark: SparkSession, root: str) -> DataFrame:
         F.col("label").alias("label"),
     )
     lines = t.select(F.to_json(obj, {"ignoreNullFields": "false"}).alias("line"))
-    path = os.path.join(run_dir(spark, "exports"), "training_set")
-    lines.write.text(path)
+    path = publish(spark, address(spark, "exports/training-set", root), lines.write.text)
     return spark.read.schema("line string").text(path)
 
 
@@ -172,31 +167,39 @@ def train_anomaly_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _save(spark: SparkSession, model: PipelineModel, root: str, kind: str) -> str:
-    path = os.path.join(run_dir(spark, "models"), kind)
-    model.write().save(path)
-    _SAVED[(os.path.abspath(root), kind)] = path
-    return path
+    """Put a model in force under its stable address; returns the folder of this version."""
+    return publish(spark, address(spark, f"models/{kind}", root), lambda path: model.write().save(path))
+
+
+def saved_model(spark: SparkSession, root: str, kind: str = "random") -> PipelineModel | None:
+    """The model in force for the tables in ``root``, whichever process saved it."""
+    path = newest(spark, address(spark, f"models/{kind}", root))
+    return PipelineModel.load(path) if path else None
 
 
 def trained_model(spark: SparkSession, root: str) -> PipelineModel:
-    """The model of :func:`train_anomaly_model`, trained and saved on first use, then loaded."""
-    key = (os.path.abspath(root), "random")
-    if key not in _SAVED:
-        _, _, _, _, model = _train(spark, root)
-        _save(spark, model, root, "random")
-    return PipelineModel.load(_SAVED[key])
+    """The saved model of :func:`train_anomaly_model`; where none was ever saved, that job runs first."""
+    if saved_model(spark, root) is None:
+        train_anomaly_model(spark, root)
+    return saved_model(spark, root)
 
 
-def _time_split_model(spark: SparkSession, root: str):
+def _time_split(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     f = _fixed(mdl.split_by_time(feat.training_features(_training(spark, root))))
-    train, test = f.filter(F.col("split") == "train"), f.filter(F.col("split") == "test")
-    return train, test, mdl.fit(train, features=f)
+    return f.filter(F.col("split") == "train"), f.filter(F.col("split") == "test")
+
+
+def _fit_holdout(spark: SparkSession, root: str, train: DataFrame, test: DataFrame) -> PipelineModel:
+    """Fit on the earlier rows and keep the model for the other reports on the same split."""
+    model = mdl.fit(train, features=train.unionByName(test))
+    _save(spark, model, root, "holdout")
+    return model
 
 
 def holdout_auc(spark: SparkSession, root: str) -> DataFrame:
     """Train on the earlier 80% of feature rows, measure exact AUC on the later 20%."""
-    _, test, model = _time_split_model(spark, root)
-    scored = mdl.score(model, test)
+    train, test = _time_split(spark, root)
+    scored = mdl.score(_fit_holdout(spark, root, train, test), test)
     positives = test.filter(F.col("label") == 1).count()
     return spark.createDataFrame(
         [(test.count(), positives, mdl.exact_auc(scored))], "test_rows bigint, positives bigint, auc double"
@@ -204,9 +207,17 @@ def holdout_auc(spark: SparkSession, root: str) -> DataFrame:
 
 
 def confusion_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """Confusion counts, precision and recall of the held-out predictions at 0.5."""
-    _, test, model = _time_split_model(spark, root)
-    return mdl.confusion(mdl.score(model, test))
+    """Confusion counts, precision and recall at 0.5 of the model and test rows of :func:`holdout_auc`."""
+    train, test = _time_split(spark, root)
+    return mdl.confusion(mdl.score(saved_model(spark, root, "holdout") or _fit_holdout(spark, root, train, test), test))
+
+
+def evaluate_saved_model(spark: SparkSession, root: str) -> DataFrame:
+    """Exact AUC of the saved model on live readings, labelled by their machine's recorded state, for each sensor type."""
+    scored = _scored(spark, root, trained_model(spark, root))
+    states = quality.logged_states(read_table(spark, root, "state_log"))
+    labelled = transform.label_readings(quality.readings_with_state(scored, states), F.col("state"))
+    return mdl.auc_by_group(labelled.filter(F.col("label").isNotNull()), "sensor_type")
 
 
 def feature_importances(spark: SparkSession, root: str) -> DataFrame:
@@ -214,14 +225,16 @@ def feature_importances(spark: SparkSession, root: str) -> DataFrame:
     return mdl.feature_importances(spark, trained_model(spark, root))
 
 
-def score_readings(spark: SparkSession, root: str) -> DataFrame:
-    """Score every valid reading with series features over the whole history; append to a scores table."""
-    model = trained_model(spark, root)
-    f = feat.series_features(clean(spark, root))
-    s = mdl.score(model, f).select(
+def _scored(spark: SparkSession, root: str, model: PipelineModel) -> DataFrame:
+    return mdl.score(model, feat.series_features(clean(spark, root))).select(
         "msg_partition", "msg_offset", "ts", "machine_id", "sensor_type", "value", "prediction", "score"
     )
-    return write_snapshot(s, spark, "scores")
+
+
+def score_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Score every valid reading with series features over the whole history; append the rows to the scores table and return them."""
+    scored = _scored(spark, root, trained_model(spark, root))
+    return append_rows(scored, spark, address(spark, "tables/scores", root))
 
 
 def score_readings_batch_history(spark: SparkSession, root: str) -> DataFrame:
@@ -235,7 +248,7 @@ def score_readings_batch_history(spark: SparkSession, root: str) -> DataFrame:
 
 def tune_model(spark: SparkSession, root: str) -> DataFrame:
     """Grid over trees and depth on a time-based validation split; the best model is saved."""
-    train, _, _ = _time_split_model(spark, root)
+    train, _ = _time_split(spark, root)
     inner = _fixed(mdl.split_by_time(train.drop("split")))
     fit_rows = inner.filter(F.col("split") == "train")
     val_rows = inner.filter(F.col("split") == "test")

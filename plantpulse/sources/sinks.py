@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plantpulse.session import run_dir
+from plantpulse.sources.versions import file_system, publish
 
 
 def write_snapshot(df: DataFrame, spark: SparkSession, name: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -37,26 +38,32 @@ def batch_appender(path: str, partition_by: list[str] | None = None):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         target = os.path.join(path, f"batch={batch_id}")
-        fs, folder = _file(batch.sparkSession, target)
+        fs, folder = file_system(batch.sparkSession, target)
         if fs.exists(folder) or batch.isEmpty():
             return
         attempt = os.path.join(path, "_attempts", uuid.uuid4().hex)
         writer = batch.write.partitionBy(*partition_by) if partition_by else batch.write
         writer.parquet(attempt)
-        if not fs.rename(_file(batch.sparkSession, attempt)[1], folder):
+        if not fs.rename(file_system(batch.sparkSession, attempt)[1], folder):
             raise OSError(f"cannot rename {attempt} to {target}")
 
     return write
 
 
+def append_rows(df: DataFrame, spark: SparkSession, path: str) -> DataFrame:
+    """Append ``df`` to the table in ``path`` as one more part, complete or not at all; returns the appended rows."""
+    part = publish(spark, path, df.write.parquet)
+    return spark.read.schema(df.schema).parquet(part)
+
+
 def distinct_appender(path: str, seen: str, key: list[str], time_column: str, columns: list[str], partition_by: list[str] | None = None):
     """A ``foreachBatch`` function appending the records that no earlier batch has stored, however late they come.
 
     Copies of a record must agree in ``key`` and ``time_column``.  Stored keys are kept
-    in the folder ``seen`` by hour of that time, so a batch is compared with the hours
-    that it holds itself, not with the whole table.
+    in the folder ``seen``, sorted by hour of that time, so a batch is compared with the
+    hours that it holds itself, not with the whole table.
     """
-    rows, keys = batch_appender(path, partition_by), batch_appender(seen, ["hour"])
+    rows, keys = batch_appender(path, partition_by), batch_appender(seen)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -72,7 +79,7 @@ def distinct_appender(path: str, seen: str, key: list[str], time_column: str, co
             same = [F.col(c).eqNullSafe(F.col(f"stored_{c}")) for c in known.columns]
             new = fresh.join(stored, same, "left_anti")
         rows(new.select(columns), batch_id)
-        keys(known, batch_id)
+        keys(known.repartitionByRange("hour", *key).sortWithinPartitions("hour"), batch_id)
         fresh.unpersist()
 
     return write
@@ -86,20 +93,19 @@ def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).option("basePath", path).parquet(os.path.join(path, "batch=*")).select(names)
 
 
-def stream_batches(spark: SparkSession, path: str, schema, max_files_per_trigger: int) -> DataFrame:
-    """The table of :func:`batch_appender` as a stream: each appended batch brings new files."""
-    fs, folder = _file(spark, path)
-    fs.mkdirs(folder)
-    names = spark.createDataFrame([], schema).columns
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", str(max_files_per_trigger)).parquet(path).select(names)
+def stream_batches(spark: SparkSession, path: str, schema, max_bytes: int | None = None) -> DataFrame:
+    """The table of :func:`batch_appender` as a stream: each appended batch brings new files.
 
-
-def _file(spark: SparkSession, path: str) -> tuple:
-    """The file system of a path, and the path as that system's object."""
-    name = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return name.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), name
+    A micro-batch takes about ``max_bytes``, or all new files where none are given.
+    """
+    fs, folder = file_system(spark, path)
+    fs.mkdirs(folder)
+    declared = spark.createDataFrame([], schema).schema
+    stored = T.StructType([*declared, T.StructField("batch", T.LongType())])  # known before the first batch comes
+    limit = {"maxBytesPerTrigger": str(max_bytes)} if max_bytes else {}
+    return spark.readStream.schema(stored).options(**limit).parquet(path).select(declared.names)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    fs, folder = _file(spark, path)
-    return fs.exists(folder) and len(fs.globStatus(_file(spark, path + "/batch=*")[1])) > 0
+    fs, folder = file_system(spark, path)
+    return fs.exists(folder) and len(fs.globStatus(file_system(spark, path + "/batch=*")[1])) > 0

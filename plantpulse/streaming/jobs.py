@@ -13,18 +13,20 @@ earlier run, they go on where it stopped and grow the same table.
 
 from __future__ import annotations
 
+import functools
 import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from plantpulse import schemas
 from plantpulse.functions.timeparse import utc_date
 from plantpulse.operators import alerts as alert_ops
-from plantpulse.operators import ingest, kpi
+from plantpulse.operators import ingest, kpi, quality
 from plantpulse.operators import model as mdl
 from plantpulse.operators.features import LAGS, SLOPES
 from plantpulse.operators.joins import keep_enabled
@@ -32,11 +34,20 @@ from plantpulse.plans.training import trained_model
 from plantpulse.session import pin_utc, run_dir
 from plantpulse.sources.messages import read_messages, write_messages
 from plantpulse.sources.sinks import batch_appender, distinct_appender, read_batches, stream_batches
-from plantpulse.sources.tables import read_table, read_table_stream
+from plantpulse.sources.tables import read_table, read_table_stream, stream_source
+from plantpulse.sources.versions import file_system
 from plantpulse.streaming import state as st
 
-# Files that a micro-batch takes at most, which bounds what a series holds in one task.
-MAX_FILES = 64
+# Stored bytes that a micro-batch takes, which bounds what a series holds in one task.
+MAX_BYTES = 256_000_000
+KPIS = "window_start timestamp, sensor_type string, mean_value double, unit string, readings bigint"
+LATE_ROWS = (
+    "msg_partition int, msg_offset bigint, batch_start timestamp, machine_id string, sensor_type string, "
+    "ts timestamp, arrival_ts timestamp, watermark timestamp"
+)
+MARKS = "batch_start timestamp, newest timestamp"
+# Names of the live tables in reports.
+SHOWN = {"clean_readings": "readings", "minute_kpis": "kpis", "scores": "scores"}
 # Lateness allowance of the KPI windows.
 KPI_DELAY = "30 seconds"
 # Scoring trigger of the live job.
@@ -68,15 +79,15 @@ def await_all(*queries: StreamingQuery) -> None:
         raise RuntimeError(f"streaming query failed: {exc}") from exc
 
 
-def accepted_stream(spark: SparkSession, root: str, max_files_per_trigger: int = MAX_FILES) -> DataFrame:
+def accepted_stream(spark: SparkSession, root: str) -> DataFrame:
     """Messages of the accepted topics, read as a stream (copies not yet collapsed)."""
-    options = {"pathGlobFilter": "sensor_messages.parquet", "maxFilesPerTrigger": str(max_files_per_trigger)}
-    return ingest.filter_topics(read_messages(spark, "parquet", options, root))
+    path, options = stream_source(spark, root, "sensor_messages")
+    return ingest.filter_topics(read_messages(spark, "parquet", options | {"maxBytesPerTrigger": str(MAX_BYTES)}, path))
 
 
-def decoded_stream(spark: SparkSession, root: str, max_files_per_trigger: int = MAX_FILES) -> DataFrame:
+def decoded_stream(spark: SparkSession, root: str) -> DataFrame:
     """Accepted messages decoded into reading fields, keeping ``arrival_ts``."""
-    return ingest.decode_messages(accepted_stream(spark, root, max_files_per_trigger), keep=("arrival_ts",))
+    return ingest.decode_messages(accepted_stream(spark, root), keep=("arrival_ts",))
 
 
 def start_distinct(
@@ -114,7 +125,7 @@ def start_clean_readings(decoded: DataFrame, paths: StreamPaths, trigger: dict |
 
 def stored_readings(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The clean readings table as a stream."""
-    return stream_batches(spark, paths.output, schemas.READINGS, MAX_FILES)
+    return stream_batches(spark, paths.output, schemas.READINGS, MAX_BYTES)
 
 
 RELAYED = "msg_partition int, msg_offset bigint, topic string, msg_key string, payload binary"
@@ -130,7 +141,7 @@ def relay_sensor_messages(spark: SparkSession, root: str, paths: StreamPaths | N
     distinct = StreamPaths(paths.output + "-distinct", paths.checkpoint + "-distinct")
     columns = ["msg_partition", "msg_offset", "topic", "msg_key", "payload"]
     await_all(start_distinct(ingest.drop_malformed(accepted_stream(spark, root)), distinct, columns))
-    await_all(write_messages(stream_batches(spark, distinct.output, RELAYED, MAX_FILES), paths.checkpoint, "parquet", path=paths.output))
+    await_all(write_messages(stream_batches(spark, distinct.output, RELAYED, MAX_BYTES), paths.checkpoint, "parquet", path=paths.output))
     return spark.read.schema(RELAYED).parquet(paths.output)
 
 
@@ -188,7 +199,7 @@ def preview_decoded_stream(spark: SparkSession, root: str, paths: StreamPaths |
 def archive_raw_messages(spark: SparkSession, root: str, paths: StreamPaths | None = None) -> DataFrame:
     """Archive every distinct record unchanged, partitioned by UTC arrival date."""
     pin_utc(spark)
-    messages = read_table_stream(spark, root, "sensor_messages", MAX_FILES)
+    messages = read_table_stream(spark, root, "sensor_messages", MAX_BYTES)
     paths = paths or StreamPaths.new(spark, "archive")
     dated = messages.withColumn("arrival_date", utc_date(F.col("arrival_ts")))
     columns = ["msg_partition", "msg_offset", "msg_key", "topic", "payload", "arrival_ts", "arrival_date"]
@@ -339,11 +350,11 @@ def stream_scores(spark: SparkSession, root: str, paths: StreamPaths | None = No
 
 def _score_stream_rows(spark: SparkSession, root: str, paths: StreamPaths) -> DataFrame:
     """Stored scores read as a stream, exact repeats collapsed, with numeric order keys."""
-    s = read_table_stream(spark, root, "anomaly_scores", MAX_FILES)
+    s = read_table_stream(spark, root, "anomaly_scores", MAX_BYTES)
     s = s.filter(F.col("ts").isNotNull() & F.col("machine_id").isNotNull())
     distinct = StreamPaths(paths.output + "-distinct", paths.checkpoint + "-distinct")
     await_all(start_distinct(s, distinct, s.columns, key=alert_ops.SCORE_COLUMNS, time_column="ts"))
-    return stream_batches(spark, distinct.output, s.schema, MAX_FILES).select(
+    return stream_batches(spark, distinct.output, s.schema, MAX_BYTES).select(
         "machine_id", "sensor_type", "ts", "value", "score", "prediction", "batch_id",
         _micros("ts").alias("k_ts"), F.col("value").alias("k_v"), F.col("score").alias("k_s"),
         F.col("prediction").alias("k_p"), F.col("batch_id").cast("double").alias("k_b"),
@@ -389,38 +400,114 @@ def stream_onset_alerts(spark: SparkSession, root: str, paths: StreamPaths | Non
     return spark.read.parquet(paths.output)
 
 
-def start_pipeline(spark: SparkSession, root: str, model, continuous: bool = False, home: str | None = None) -> dict[str, tuple]:
-    """Start clean readings, and minute KPIs and scores that follow the clean readings table.
+TABLES = ("clean_readings", "minute_kpis", "scores")
+
+
+def live_paths(home: str) -> dict[str, StreamPaths]:
+    """Tables and checkpoints of the live job below its folder."""
+    return {n: StreamPaths(os.path.join(home, n), os.path.join(home, "checkpoints", n)) for n in TABLES}
+
+
+def start_pipeline(decoded: DataFrame, model, home: str) -> dict[str, StreamingQuery]:
+    """Start three concurrent queries: clean readings from a decoded stream, and minute KPIs and scores that follow them.
 
-    By default each query drains what is available and stops, the readings before the
-    other two start; ``continuous`` keeps all three running, scoring every two seconds.
     ``home`` is the folder of their tables and checkpoints; a start with the same folder
-    goes on where the last one stopped.  Returns ``{name: (query, paths)}``; await them
-    with :func:`await_all`.
+    goes on where the last one stopped.  End them with :func:`drain` or await them with
+    :func:`await_all`.
     """
-    home = home or run_dir(spark, "live")
-    paths = {n: StreamPaths(os.path.join(home, n), os.path.join(home, "checkpoints", n)) for n in ("clean_readings", "minute_kpis", "scores")}
-    live = {"processingTime": "0 seconds"} if continuous else None
-    clean = start_clean_readings(decoded_stream(spark, root), paths["clean_readings"], live)
-    if not continuous:
-        await_all(clean)
-    kpis = _file_sink(kpi_stream(stored_readings(spark, paths["clean_readings"])), paths["minute_kpis"], "live_minute_kpis", live)
-    scored = score_stream(stored_readings(spark, paths["clean_readings"]), model)
-    scores = start_stateful(scored, paths["scores"], "live_scores", {"processingTime": SCORING_EVERY} if continuous else None)
-    return {"clean_readings": (clean, paths["clean_readings"]), "minute_kpis": (kpis, paths["minute_kpis"]), "scores": (scores, paths["scores"])}
+    spark, paths, live = decoded.sparkSession, live_paths(home), {"processingTime": "0 seconds"}
+    followed = stream_batches(spark, paths["clean_readings"].output, schemas.READINGS)
+    return {
+        "clean_readings": start_clean_readings(decoded, paths["clean_readings"], live),
+        "minute_kpis": _file_sink(kpi_stream(followed), paths["minute_kpis"], "live_minute_kpis", live),
+        "scores": start_stateful(score_stream(followed, model), paths["scores"], "live_scores", {"processingTime": SCORING_EVERY}),
+    }
+
+
+def drain(queries: dict[str, StreamingQuery]) -> None:
+    """Let running queries handle all that is available, each after those that it follows, then stop all.
+
+    When one fails, the others are stopped and its error is raised.
+    """
+    try:
+        for query in queries.values():
+            query.processAllAvailable()
+    except Exception as exc:
+        raise RuntimeError(f"streaming query failed: {exc}") from exc
+    finally:
+        for query in queries.values():
+            query.stop()
+
+
+def live_tables(spark: SparkSession, home: str) -> dict[str, DataFrame]:
+    """The stored tables of the live job; one that has no rows yet is empty."""
+    paths = live_paths(home)
+    stored = {"clean_readings": read_batches(spark, paths["clean_readings"].output, schemas.READINGS)}
+    for name, schema in (("minute_kpis", KPIS), ("scores", SCORED)):
+        fs, folder = file_system(spark, paths[name].output)
+        stored[name] = spark.read.schema(schema).parquet(paths[name].output) if fs.exists(folder) else spark.createDataFrame([], schema)
+    return stored
 
 
 def live_monitoring(spark: SparkSession, root: str) -> DataFrame:
-    """Run the three live queries to completion and report rows stored per query."""
+    """Run the three live queries over what is available and report rows stored per query."""
+    pin_utc(spark)
+    home = run_dir(spark, "live")
+    drain(start_pipeline(decoded_stream(spark, root), trained_model(spark, root), home))
+    counts = [t.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("query"), "rows") for n, t in live_tables(spark, home).items()]
+    return functools.reduce(DataFrame.unionByName, counts)
+
+
+def continue_live_monitoring(spark: SparkSession, root: str, home: str | None = None) -> DataFrame:
+    """Run the live job once for each day of arrivals, always on the same tables, and report how each table grew.
+
+    Each day's messages are put into an inbox that the job reads as a stream, as one
+    micro-batch.  Every start takes up the checkpoints of the last one: readings are
+    stored once, KPI windows close by the watermark reached so far, and scores go on from
+    the kept series.  A run whose day lies in the inbox already adds nothing.  ``home``
+    keeps tables, checkpoints and inbox for later calls.
+    """
     pin_utc(spark)
+    home = home or run_dir(spark, "live-days")
+    inbox = os.path.join(home, "inbox")
     model = trained_model(spark, root)
-    started = start_pipeline(spark, root, model)
-    await_all(*[q for q, _ in started.values()])
-    parts = [
-        spark.read.parquet(p.output).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("query"), "rows")
-        for name, (_, p) in started.items()
-    ]
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+    messages = read_table(spark, root, "sensor_messages")
+    days = sorted(r[0] for r in messages.select(utc_date(F.col("arrival_ts"))).distinct().collect())
+    put = batch_appender(inbox)
+    report = []
+    sizes = {n: t.count() for n, t in live_tables(spark, home).items()}
+    for day in days:
+        start = F.lit(f"{day}T00:00:00Z").cast("timestamp")
+        put(messages.filter((F.col("arrival_ts") >= start) & (F.col("arrival_ts") < start + F.expr("INTERVAL 1 DAY"))), day.toordinal())
+        arrived = ingest.filter_topics(stream_batches(spark, inbox, schemas.SENSOR_MESSAGES))
+        drain(start_pipeline(ingest.decode_messages(arrived, keep=("arrival_ts",)), model, home))
+        for name, table in live_tables(spark, home).items():
+            total = table.count()
+            report.append((day, SHOWN[name], total - sizes[name], total))
+            sizes[name] = total
+    return spark.createDataFrame(report, "arrival_date date, table_name string, added_rows bigint, total_rows bigint")
+
+
+def stream_kpi_late_rows(spark: SparkSession, root: str, paths: StreamPaths | None = None, span_hours: int = 6) -> DataFrame:
+    """Readings that a KPI stream with one micro-batch for every ``span_hours`` of arrivals drops, with the watermark that drops them.
+
+    The newest time of each span is stored beside the dropped rows, so a later run over
+    newer arrivals knows the watermark of the earlier ones.
+    """
+    pin_utc(spark)
+    paths = paths or StreamPaths.new(spark, "kpi_late_rows")
+    clean = StreamPaths(paths.output + "-readings", paths.checkpoint + "-readings")
+    marks = paths.output + "-marks"
+    timed = ingest.filter_valid(decoded_stream(spark, root)).filter(F.col("ts").isNotNull())
+    await_all(start_distinct(timed, clean, [*schemas.READINGS.names, "arrival_ts"]))
+    drop, mark = batch_appender(paths.output), batch_appender(marks)
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        spanned = quality.with_span(batch, span_hours)
+        newest = quality.newest_by_span(spanned)
+        drop(quality.dropped_by_span(spanned, newest.unionByName(read_batches(spark, marks, MARKS))), batch_id)
+        mark(newest, batch_id)
+
+    arrivals = stream_batches(spark, clean.output, T.StructType([*schemas.READINGS, T.StructField("arrival_ts", T.TimestampType())]))
+    await_all(arrivals.writeStream.foreachBatch(keep).option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start())
+    return read_batches(spark, paths.output, LATE_ROWS)

@@ -6,10 +6,8 @@ of two small collections: m + m short keys give m * m tables, so the number of
 minhashes is about the square root of what separate tables would take.
 
 * Documents with equal sets collapse to one node first.
-* In every table bucket, each node is paired with a centre, never with all others.
-* A pair is a link only if the full sets confirm it.
-* Links are joined to components; buckets that still hold several components get
-  new centres, until a round finds no further link.
+* In the first turns, each node is compared with a few centres of its table buckets, never with all others.
+* A pair is a link only if the full sets confirm it, and links are joined to components.
 * What still lies apart in a shared bucket is then compared in full.  Sets that reach
   the threshold share one of their rarest shingles, so these name the pairs to compare.
 """
@@ -21,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,6 +31,8 @@ from plantpulse.llm.words import MULTIPLIER, mixed, shingle_sets
 SHORT_KEYS = 8  # short keys in each of the two collections
 HASHES = 3  # minhashes in a short key
 CENTRES = 3  # centres of a bucket in every turn after the first
+PARTNERS = 4  # centres that a node is compared with in such a turn
+TURNS = 3  # turns with centres, before the rest is compared in full
 SLOTS = 1 << 20  # counters that shingles share by their lowest bits
 
 
@@ -92,7 +92,7 @@ def node_sets(docs: DataFrame, id_column: str, text_column: str, words: int) ->
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose sets share at least ``percent`` of their union; only the sets of these pairs are moved."""
-    used = sets.join(pairs.select(F.explode(F.array("a", "b")).alias("node")), "node", "left_semi")
+    used = sets.join(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), "node", "left_semi")
     left = used.select(F.col("node").alias("a"), F.col("shingles").alias("sa"))
     right = used.select(F.col("node").alias("b"), F.col("shingles").alias("sb"))
     shared = F.size(F.array_intersect("sa", "sb")).cast("long")
@@ -118,7 +118,8 @@ def centre_pairs(buckets: DataFrame, groups: DataFrame | None, turn: int) -> Dat
     out = None
     count = CENTRES if turn else 1
     for level in ("key", "finer"):
-        centres = [F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(turn), F.lit(k))) for k in range(count)]
+        centres = [F.max_by(F.struct("node", "component"), F.struct("weight", "node"))]
+        centres += [F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(turn), F.lit(k))) for k in range(1, count)]
         several = placed.groupBy(level).agg(F.array_distinct(F.array(*centres)).alias("centres"), F.min("component").alias("c0"), F.max("component").alias("c1"))
         met = placed.join(several.where("c0 < c1").select(level, "centres"), level).select("node", "component", F.explode("centres").alias("centre"))
         met = met.where("component != centre.component").select(F.col("node").alias("a"), F.col("centre.node").alias("b"))
@@ -192,36 +193,25 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     keys = nodes.select("node", "left", "right", F.posexplode("left").alias("i", "x")).select("node", "left", "i", "x", F.posexplode("right").alias("j", "y"))
     finer = F.xxhash64("i", "x", "j", "y", F.get("left", (F.col("i") + 1) % SHORT_KEYS))
     keys = keys.select("node", F.xxhash64("i", "x", "j", "y").alias("key"), finer.alias("finer")).repartition("key")  # one shuffle serves the count and the join
-    shared = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("key")
-    buckets = stored(keys.join(shared, "key"), "near-duplicates")
-
-    members = buckets.select("node").distinct()
-    wanted = nodes.select("node", "doc").join(members, "node").select(F.col("doc").alias(id_column)).distinct()
+    shared = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("size")).where("low < high").select("key", "size")
+    met = stored(keys.join(shared, "key"), "near-duplicates")
+    members = stored(met.groupBy("node").agg(F.sum("size").alias("weight")), "near-duplicates", narrow=True)
+    buckets = stored(met.drop("size").join(members, "node"), "near-duplicates")
+    wanted = nodes.select("node", "doc").join(members.select("node"), "node").select(F.col("doc").alias(id_column)).distinct()
     sets = stored(docs.join(wanted, id_column, "left_semi").transform(node_sets, id_column, text_column, words).dropDuplicates(["node"]), "near-duplicates")
 
     groups = None
-    tested = None
-    turn = 0
-    last = False
-    while True:
-        pairs = pairs_apart(buckets, groups, sets, percent) if last else centre_pairs(buckets, groups, turn)
-        if groups is None:  # first each node with the centre that it meets most often, then whatever still lies apart
-            pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("n")).groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b"))
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        if tested is not None:  # a pair that has failed once is not compared again
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "near-duplicates", narrow=True)
-        tested = pairs if tested is None else tested.union(pairs)
+    for turn in range(TURNS + 1):
+        if turn < TURNS:  # each node with the centres that it meets most often
+            met = centre_pairs(buckets, groups, turn).groupBy("a", "b").agg(F.count("*").alias("n"))
+            often = Window.partitionBy("a").orderBy(F.desc("n"), "b")
+            pairs = met.withColumn("place", F.row_number().over(often)).where(F.col("place") <= (PARTNERS if turn else 1))
+        else:  # then all that still lies apart
+            pairs = pairs_apart(buckets, groups, sets, percent)
+        pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "near-duplicates", narrow=True)
         found = stored(confirmed(pairs, sets, percent), "near-duplicates", narrow=True)
-        if groups is None or not found.isEmpty():
-            links = found if groups is None else groups.toDF("a", "b").union(found)
-            groups = stored(connected_components(links), "near-duplicates", narrow=True)
-        elif not last:  # centres find no more: compare all that is left
-            last = True
-            continue
-        if last:
-            break
-        turn += 1
+        links = found if groups is None else groups.toDF("a", "b").union(found)
+        groups = stored(connected_components(links), "near-duplicates", narrow=True)
 
     named = nodes.select("node", "doc").join(groups, "node")
     names = named.groupBy("component").agg(F.min("doc").alias("group_doc"))

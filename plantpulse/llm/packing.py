@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from plantpulse.llm.batches import slices, texts_of
+from plantpulse.llm.batches import offsets_of, slices, texts_of
 from plantpulse.llm.pretokens import split_points
 
 CONTEXTS = (256, 512, 1024, 2048)
@@ -38,7 +38,7 @@ class PieceEncoder:
     asked only once for each distinct piece, until ``most_pieces`` are remembered.
     """
 
-    def __init__(self, tokenizer_json: str, most_pieces: int = 600_000):
+    def __init__(self, tokenizer_json: str, most_pieces: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core belongs to each task
         from tokenizers import Tokenizer
 
@@ -50,15 +50,24 @@ class PieceEncoder:
 
     def _plain(self, texts: list[str]) -> list[bytes]:
         data, starts, text_at = split_points(texts)
-        cuts = [*starts.tolist(), len(data)]
-        pieces = [data[a:b] for a, b in zip(cuts, cuts[1:])]
+        if not len(starts):
+            return [b""] * len(texts)
+        ends = np.append(starts, len(data)).astype(np.int32)
+        pieces = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(data)]).dictionary_encode()
+        distinct = pieces.dictionary.to_pylist()
         if len(self.known) > self.most_pieces:
             self.known.clear()
-        new = list({p for p in pieces if p not in self.known})
-        for piece, found in zip(new, self.tokenizer.encode_batch([p.decode() for p in new], add_special_tokens=False)):
+        new = [p for p in distinct if p not in self.known]
+        for piece, found in zip(new, self.tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)):
             self.known[piece] = np.array(found.ids, "<u4").tobytes()
-        first = np.searchsorted(starts, text_at).tolist()
-        return [b"".join(map(self.known.__getitem__, pieces[a:b])) for a, b in zip(first, first[1:])]
+        tokens = [self.known[p] for p in distinct]
+        sizes = np.fromiter(map(len, tokens), np.int64, len(tokens)) // 4
+        place = pieces.indices.to_numpy()
+        at = offsets_of(sizes[place])
+        source = np.repeat(offsets_of(sizes)[place] - at[:-1], sizes[place]) + np.arange(at[-1])
+        ids = np.frombuffer(b"".join(tokens), "<u4")[source]
+        cuts = at[np.searchsorted(starts, text_at)].tolist()
+        return [ids[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         rare = [i for i, t in enumerate(texts) if any(s in t for s, _ in self.special)]

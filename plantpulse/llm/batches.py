@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 1_000_000) -> Iterator[pa.RecordBatch]:
     """Cut batches by rows so that the texts of a slice hold about ``most_bytes``; a longer text is a slice alone."""
     for batch in batches:
         if not batch.num_rows:

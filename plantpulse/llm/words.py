@@ -29,16 +29,23 @@ def byte_values() -> np.ndarray:
     return mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(MULTIPLIER))
 
 
-_powers: dict[int, np.ndarray] = {}
+KEPT = 1 << 20  # powers that a worker keeps between texts
+
+
+@functools.cache
+def _kept_powers(base: int) -> np.ndarray:
+    return _powers(base, KEPT)
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    out = np.full(n, base, np.uint64)
+    out[:1] = 1
+    return np.cumprod(out, dtype=np.uint64)
 
 
 def powers(base: int, n: int) -> np.ndarray:
-    """base^0 .. base^(n-1) modulo 2^64; the longest list so far is kept."""
-    if len(_powers.get(base, ())) < n:
-        out = np.full(n, base, np.uint64)
-        out[0] = 1
-        _powers[base] = np.cumprod(out, dtype=np.uint64)
-    return _powers[base][:n]
+    """base^0 .. base^(n-1) modulo 2^64."""
+    return _kept_powers(base)[:n] if n <= KEPT else _powers(base, n)
 
 
 class Words:

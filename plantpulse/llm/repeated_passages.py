@@ -105,21 +105,19 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
             at, text, gram, around = chosen_suffixes(data, text_at)
             if len(at):
                 rows = pa.array(text)
-                place = (around.view(np.int64) >> 32 << 32) | (at - text_at[text])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(gram.view(np.int64)), pa.array(place), batch.column("doc").take(rows), batch.column("version").take(rows)],
-                    names=["gram", "place", "doc", "version"],
+                    [pa.array(gram.view(np.int64)), pa.array(around.view(np.int64)), pa.array((at - text_at[text]).astype(np.int32)), batch.column("doc").take(rows), batch.column("version").take(rows)],
+                    names=["gram", "around", "at", "doc", "version"],
                 )
 
-    suffixes = known.mapInArrow(choose, "gram long, place long, doc long, version long")
+    suffixes = known.mapInArrow(choose, "gram long, around long, at int, doc long, version long")
     shared = suffixes.groupBy("gram").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high").select("gram")
-    places = stored(suffixes.join(shared, "gram").withColumn("around", F.shiftright("place", 32)), "repeated-passages")
+    places = stored(suffixes.join(shared, "gram"), "repeated-passages")
     alike = stored(places.groupBy("gram", "around").agg(F.min("doc").alias("first")), "repeated-passages")
     differing = alike.groupBy("gram").agg(F.min("first").alias("low"), F.max("first").alias("high")).where("low < high").select("gram")
-    at = F.col("place").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int").alias("at")
     met = places.join(alike, ["gram", "around"])
-    whole = met.where("first < doc").select("doc", "version", at)
-    compared = met.where("first = doc").join(differing, "gram").select("doc", "version", at)
+    whole = met.where("first < doc").select("doc", "version", "at")
+    compared = met.where("first = doc").join(differing, "gram").select("doc", "version", "at")
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A hash of each 50-byte string around the places, and where it begins."""

@@ -38,28 +38,41 @@ def is_single_json_value(text: Column) -> Column:
     return F.coalesce((F.size(wrapped) == 2) & (F.get(wrapped, 1) == "#end"), F.lit(False))
 
 
-def top_level(text: Column, depth: int = 6) -> Column:
-    """A JSON object's text with nested objects and arrays replaced by ``@``, down to ``depth`` levels.
+#: A whole string, or one sign of structure, or anything else up to the next of these.
+TOKEN = r'(?s)"(?:[^"\\]|\\.)*+"|[{}\[\],:]|[^\s"{}\[\],:]++'
 
-    Payloads without nested values are returned as they are.
+
+def _token_starts(text: Column) -> Column:
+    """The fields of a JSON object itself as ``"key":<first character of value>``, whatever its values hold.
+
+    One pass over the tokens tracks the depth; a colon at depth one ends a key, and the
+    token after it begins that key's value.  Escaped keys are decoded.
     """
-    plain = r'(?:[^{}\[\]"]++|"(?:[^"\\]++|\\.)*+")*+'
-    nested = r"(?s)(?<=[:,\[])\s*+[\{\[]" + plain + r"[\}\]]"
-    flat = text
-    for _ in range(depth):
-        flat = F.regexp_replace(flat, nested, "@")
-    return F.when(text.rlike(r"[:,\[]\s*[\{\[]"), flat).otherwise(text)
+    plain = lambda token: F.when(token.contains("\\"), F.concat(F.lit('"'), F.get_json_object(F.concat(F.lit("["), token, F.lit("]")), "$[0]"), F.lit('"'))).otherwise(token)
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("last"), F.lit("").alias("key"), F.array().cast("array<string>").alias("found"))
+
+    def step(state: Column, token: Column) -> Column:
+        value = (state["depth"] == 1) & (state["last"] == ":")
+        depth = F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
+        return F.struct(
+            (state["depth"] + depth).alias("depth"),
+            token.alias("last"),
+            F.when((state["depth"] == 1) & (token == ":"), plain(state["last"])).otherwise(state["key"]).alias("key"),
+            F.when(value, F.concat(state["found"], F.array(F.concat(state["key"], F.lit(":"), F.substring(token, 1, 1))))).otherwise(state["found"]).alias("found"),
+        )
+
+    return F.aggregate(F.regexp_extract_all(text, F.lit(TOKEN), 0), start, step, lambda state: state["found"])
 
 
 def key_value_starts(text: Column, keys: list[str]) -> Column:
-    """Every ``"key": <first character of value>`` occurrence of the given keys, in text order.
+    """Every ``"key": <first character of value>`` occurrence of the given keys of a JSON object, in text order.
 
-    One left-to-right regex pass over the payload; pair with
-    :func:`last_value_kind` to classify each key's last occurrence.  A quote
-    inside a JSON string is escaped, so keys inside string values never match.
+    Fields of nested objects do not count.  Payloads without nested values and escapes,
+    which are nearly all, take one pass of a regular expression.  Pair with
+    :func:`last_value_kind` to classify each key's last occurrence.
     """
-    names = "|".join(keys)
-    return F.regexp_extract_all(text, F.lit(r'(?s)"(' + names + r')"\s*:\s*(.)'), 0)
+    flat = F.regexp_extract_all(text, F.lit(r'(?s)"(' + "|".join(keys) + r')"\s*:\s*(.)'), 0)
+    return F.when(text.rlike(r"\\|[:,\[]\s*[\{\[]"), _token_starts(text)).otherwise(flat)
 
 
 def last_value_kind(starts: Column, key: str) -> Column:

@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # yyyy-MM-ddTHH:mm:ss, optional fraction, optional zone Z or +hh:mm / -hh:mm.
-ISO_8601 = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
-HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
+ISO_8601 = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
+HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})\z"
 
 
 def parse_iso_timestamp(text: Column) -> Column:

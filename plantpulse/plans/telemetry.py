@@ -22,16 +22,19 @@ def _messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean(spark: SparkSession, root: str, keep_arrival: bool = False) -> DataFrame:
-    """Valid readings of the distinct accepted records, optionally with ``arrival_ts``."""
-    msgs = ingest.filter_topics(ingest.distinct_records(_messages(spark, root)))
-    decoded = ingest.with_decoded(msgs)
-    cols = [*ingest.RECORD_KEY, "machine_id", "value", "ts", "sensor_type"] + (["arrival_ts"] if keep_arrival else [])
-    return ingest.filter_valid(decoded.select(*cols))
+    """Valid readings of the accepted records, each once, optionally with ``arrival_ts``.
+
+    Copies of a record are equal, so they are removed after decoding, when only narrow
+    valid rows are left to shuffle.
+    """
+    keep = ("arrival_ts",) if keep_arrival else ()
+    decoded = ingest.decode_messages(ingest.filter_topics(_messages(spark, root)), keep)
+    return ingest.filter_valid(decoded).dropDuplicates(list(ingest.RECORD_KEY))
 
 
 def decode_messages(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct record decoded into typed reading fields (NULL when unusable)."""
-    return ingest.decode_messages(ingest.distinct_records(_messages(spark, root)))
+    return ingest.decode_messages(_messages(spark, root)).dropDuplicates(list(ingest.RECORD_KEY))
 
 
 def dedupe_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -42,8 +45,8 @@ def dedupe_messages(spark: SparkSession, root: str) -> DataFrame:
 
 def filter_topics(spark: SparkSession, root: str) -> DataFrame:
     """Distinct records published on the accepted plant1 temperature and vibration topics."""
-    msgs = ingest.filter_topics(ingest.distinct_records(_messages(spark, root)))
-    return msgs.select("msg_partition", "msg_offset", "topic")
+    msgs = ingest.filter_topics(_messages(spark, root)).select("msg_partition", "msg_offset", "topic")
+    return msgs.dropDuplicates(list(ingest.RECORD_KEY))
 
 
 def drop_malformed_payloads(spark: SparkSession, root: str) -> DataFrame:
@@ -146,8 +149,8 @@ def encode_readings(spark: SparkSession, root: str) -> DataFrame:
 
 def clamp_readings(spark: SparkSession, root: str) -> DataFrame:
     """Decoded accepted readings clipped into the physical limits."""
-    msgs = ingest.filter_topics(ingest.distinct_records(_messages(spark, root)))
-    c = transform.clamp_readings(ingest.decode_messages(msgs))
+    decoded = ingest.decode_messages(ingest.filter_topics(_messages(spark, root)))
+    c = transform.clamp_readings(decoded.dropDuplicates(list(ingest.RECORD_KEY)))
     return c.select("msg_partition", "msg_offset", "machine_id", "sensor_type", "ts", "value", "clipped")
 
 
@@ -158,12 +161,12 @@ def readings_of_enabled_machines(spark: SparkSession, root: str) -> DataFrame:
 
 def machine_state_intervals(spark: SparkSession, root: str) -> DataFrame:
     """Operating-state intervals (online, maintenance, offline, ...) per machine from status messages."""
-    status = ingest.decode_status(ingest.distinct_records(_messages(spark, root)))
+    status = ingest.decode_status(_messages(spark, root)).dropDuplicates(list(ingest.RECORD_KEY))
     return quality.state_intervals(status)
 
 
 def readings_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Valid readings labelled with their machine's recorded operating state at the reading time."""
-    status = ingest.decode_status(ingest.distinct_records(_messages(spark, root)))
+    status = ingest.decode_status(_messages(spark, root)).dropDuplicates(list(ingest.RECORD_KEY))
     r = clean(spark, root).select("msg_partition", "msg_offset", "machine_id", "sensor_type", "ts", "value")
     return quality.readings_with_state(r, quality.state_intervals(status))

@@ -15,6 +15,10 @@ PAYLOADS = [
     (GOOD + ', "diag": [{"valeur": null}, {"a": {"valeur": "}"}}]}', "object", 1.5),
     ('{"diag": {"valeur": 7}, "machine_id": "m"}', "object", None),
     (GOOD + ', "note": "a ] b"}', "object", 1.5),
+    (GOOD + ', "deep": ' + '{"valeur": [' * 12 + "0" + "]}" * 12 + "}", "object", 1.5),
+    (GOOD.replace('"m"', '"x:{"') + ', "note": "}"}', "object", 1.5),
+    (GOOD.replace('"valeur"', r'"\u0076aleur"') + "}", "object", 1.5),
+    (GOOD + r', "note": "\\", "valeur" : "}"}', "object", None),
     (GOOD + ', "valeur": 2}', "object", 2.0),
     (GOOD + ', "valeur": "2"}', "object", None),
     (GOOD + "}]", "malformed", None),
@@ -35,6 +39,23 @@ def test_payload_is_one_json_value_and_fields_are_its_own(spark):
     assert [(r["_shape"], r["value"]) for r in got] == [(shape, value) for _, shape, value in PAYLOADS]
 
 
+def test_status_fields_are_its_own(spark):
+    payloads = ['{"machine_id": "m", "state": "online", "last": {"state": 1}}', '{"machine_id": "a:[", "state": "off", "state": ["on"]}', '{"last": {"state": "on"}}']
+    rows = [(0, i, "plant1/m/status", bytearray(p.encode()), None) for i, p in enumerate(payloads)]
+    table = spark.createDataFrame(rows, "msg_partition int, msg_offset long, topic string, payload binary, arrival_ts timestamp")
+    assert [(r.machine_id, r.state) for r in ingest.decode_status(table).orderBy("msg_offset").collect()] == [("m", "online"), ("a:[", None), (None, None)]
+
+
+def test_no_payload_is_shuffled_for_readings(spark):
+    from conftest import data_dir
+
+    from plantpulse.plans import telemetry
+
+    plan = telemetry.valid_readings(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    exchange = plan.index("Exchange hashpartitioning(msg_partition")
+    assert "payload" not in plan[:exchange].replace("payload_text", "") and "payload" in plan[exchange:]
+
+
 def test_long_nested_payload(spark):
     diag = ", ".join(f'"k{i}": [{i}, {{"valeur": "x{i}"}}]' for i in range(2_000))
     payload = bytearray((GOOD + ', "diag": {' + diag + "}}").encode())

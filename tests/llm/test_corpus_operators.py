@@ -20,7 +20,7 @@ from plantpulse.llm.near_duplicates import near_duplicate_groups
 from plantpulse.llm.packing import pack_documents
 from plantpulse.llm.personal_data import passes_luhn, personal_spans, redacted
 from plantpulse.llm.pretokens import split_points
-from plantpulse.llm.repeated_passages import without_repeats
+from plantpulse.llm.repeated_passages import ranges_of, without_repeats
 from plantpulse.llm.revisits import canonical_url, resolve_revisits
 from plantpulse.llm.token_counts import token_counts
 from plantpulse.llm.toxicity import toxicity_scores, without_toxic
@@ -151,9 +151,22 @@ def test_repeated_strings_equal_a_byte_by_byte_search(docs, empty):
     assert without_repeats(empty).count() == 0
 
 
-def test_shared_passages_are_not_gathered_in_one_task(docs):
-    plan = without_repeats(docs)._jdf.queryExecution().analyzed().toString()
-    assert {re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"RepartitionByExpression \[([^]]*)\]", plan)} == {"doc, version"}
+def test_frequent_passages_are_compared_by_all_tasks(docs):
+    """With groups of any size sent to all tasks, the result is the same."""
+    facts = lambda df: Counter((*r[:4], bytes(r.kept)) for r in df.collect())
+    assert facts(without_repeats(docs, group_rows=0)) == facts(without_repeats(docs, group_rows=3)) == facts(without_repeats(docs))
+
+
+def test_one_passage_in_every_text_spreads_over_partitions(spark):
+    """Made-up texts that share one line: its suffixes fill several ranges, and each border is decided."""
+    line = "the same made-up line of sixty bytes stands in each of the texts"
+    texts = [(i, line if i % 3 else f"{line} {i:>40}") for i in range(600)]
+    table = spark.createDataFrame(texts, "doc_id long, text string").repartition(5)
+    left = {r.doc_id: bytes(r.kept).decode() for r in without_repeats(table).collect()}
+    assert left[0] == texts[0][1] and all(left[i] == "" for i in range(600) if i % 3)
+    splits = np.array([(5, 1, 100), (5, 1, 200), (5, 2, 0), (9, 0, 0)])
+    rows = np.array([(4, 9, 9), (5, 1, 99), (5, 1, 100), (5, 1, 250), (5, 3, 0), (9, 0, 0)])
+    assert ranges_of(*rows.T, splits).tolist() == [0, 0, 1, 2, 3, 4]
 
 
 def test_benchmark_items_with_changed_words_are_found(spark):

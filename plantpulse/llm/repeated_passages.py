@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -196,6 +197,13 @@ def repeated_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
+def fields_of(lists: pa.ListArray, *names: str) -> tuple[np.ndarray, ...]:
+    """Fields of the structs in lists, one after the other, and where each list begins; a NULL list is empty."""
+    counts = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+    structs = lists.flatten()
+    return *(structs.field(n).to_numpy(zero_copy_only=False) for n in names), offsets_of(counts)
+
+
 def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", group_rows: int = GROUP) -> DataFrame:
     """Every text without the bytes that are covered by a 50-byte string of a document with a smaller id.
 
@@ -206,8 +214,12 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     are returned whole and do not count for others.  Every row gives a row.
     A gram with more than ``group_rows`` different surroundings is compared by all tasks together.
     """
-    texts = docs.select(F.col(id_column).cast("long").alias("doc"), F.coalesce(text_column, F.lit("")).alias("text")).withColumn("version", F.xxhash64("text"))
+    texts = docs.select(F.col(id_column).cast("long").alias("doc"), F.coalesce(text_column, F.lit("")).alias("text"))
     known = texts.where("doc is not null")
+    ids = known.groupBy("doc").agg(*[f(F.xxhash64("text")).alias(n) for f, n in ((F.min, "low"), (F.max, "high"))], F.sum(F.octet_length("text").cast("long")).alias("size"))
+    size, ambiguous = ids.agg(F.sum("size"), F.max(F.col("low") < F.col("high"))).first()
+    # An id names a text; only where an id has several texts, every row carries a hash of its text as well.
+    known = known.withColumn("version", F.xxhash64("text") if ambiguous else F.lit(0).cast("long"))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def suffixes(rows: DataFrame, splits: np.ndarray) -> DataFrame:
@@ -225,8 +237,7 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
         return rows.mapInArrow(choose, "part int, gram long, around long, doc long, version long, at int")
 
-    size = known.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 1
-    splits = split_points(suffixes(known.where(F.rand(7) < 5_000 * parts / size), np.zeros((0, 3), np.int64)), parts)
+    splits = split_points(suffixes(known.where(F.rand(7) < 5_000 * parts / (size or 1)), np.zeros((0, 3), np.int64)), parts)
     dealt = suffixes(known, splits).repartitionById(parts, F.col("part")).drop("part").sortWithinPartitions("gram", "around", "doc")
     marks = stored(dealt.mapInArrow(marked, "kind int, gram long, around long, doc long, version long, at int"), "repeated-passages")
     borders = marks.where(F.col("kind") == CLOSING).groupBy("gram", "around").agg(F.min("doc").alias("first"))  # one row a partition at most
@@ -237,13 +248,12 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "packed"):
-            for data, doc, version, found in zip(unpacked(batch), *(batch.column(c).to_pylist() for c in ("doc", "version", "places"))):
-                begins = [max(p["at"] - SPREAD, 0) for p in found]
-                columns = [[p["gram"] for p in found], [doc] * len(found), [version] * len(found)]
-                yield pa.RecordBatch.from_arrays(
-                    [*(pa.array(c, pa.int64()) for c in columns), pa.array(begins, pa.int32()), pa.array([data[b : p["at"] + LENGTH] for b, p in zip(begins, found)], pa.binary())],
-                    names=["gram", "doc", "version", "begin", "bytes"],
-                )
+            gram, at, edges = fields_of(batch.column("places"), "gram", "at")
+            begin, around = np.maximum(at - SPREAD, 0), []
+            for data, a, b in zip(unpacked(batch), edges, edges[1:]):
+                around += [data[i:j] for i, j in zip(begin[a:b].tolist(), (at[a:b] + LENGTH).tolist())]
+            owner = pa.array(np.repeat(np.arange(batch.num_rows), np.diff(edges)))
+            yield pa.RecordBatch.from_arrays([pa.array(gram), batch.column("doc").take(owner), batch.column("version").take(owner), pa.array(begin), pa.array(around, pa.binary())], names=["gram", "doc", "version", "begin", "bytes"])
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A hash of each 50-byte string around the places, and where it begins."""
@@ -285,20 +295,15 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "packed"):
             removed, runs, kept, sizes = [], [], [], []
-            for data, found in zip(unpacked(batch), batch.column("spans").to_pylist()):
-                rest, past, total, count = [], 0, 0, 0
-                for begin, end in sorted((s["begin"], min(s["end"], len(data))) for s in found or ()):
-                    if begin > past or not count:
-                        rest.append(data[past:begin])
-                        count += 1
-                        total += end - begin
-                        past = end
-                    elif end > past:
-                        total += end - past
-                        past = end
-                kept.append(b"".join([*rest, data[past:]]))
-                removed.append(total)
-                runs.append(count)
+            begins, ends, edges = fields_of(batch.column("spans"), "begin", "end")
+            for data, a, b in zip(unpacked(batch), edges, edges[1:]):
+                order = np.argsort(begins[a:b])
+                begin, reached = begins[a:b][order], np.maximum.accumulate(np.minimum(ends[a:b][order], len(data)))
+                opens = np.flatnonzero(np.r_[b > a, begin[1:] > reached[:-1]])
+                first, past = begin[opens].tolist(), reached[np.r_[opens[1:] - 1, len(begin) - 1]].tolist() if b > a else []
+                kept.append(b"".join(data[i:j] for i, j in zip([0, *past], [*first, len(data)])))
+                removed.append(len(data) - len(kept[-1]))
+                runs.append(len(first))
                 sizes.append(len(data))
             yield pa.RecordBatch.from_arrays([batch.column("doc"), *(pa.array(c, pa.int64()) for c in (sizes, removed, runs)), pa.array(kept, pa.binary())], names=schema.names)
 

@@ -6,7 +6,8 @@ length in the item, at every offset, are fingerprinted as well, so an unchanged
 stretch has equal fingerprints.  Fingerprints of 56 bits are compared by four
 blocks of 14 bits: two that differ in at most three bits agree in at least one
 block, so the join on blocks finds every pair within that radius.  The passage around a match is then
-compared exactly with the item.
+compared exactly with the item.  In items of up to eight words any other word lowers the
+similarity below 0.8, so these are found by a hash of their whole word sequence.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from plantpulse.llm.stored import stored
 
 #: Window lengths in words, by the least item length that uses them; odd, so that no bit is undecided.
 #: From these lengths on, more windows lie wholly inside an item than a similarity of 0.8 lets word changes touch.
-WINDOWS = {7: 13, 15: 59}
+WINDOWS = {5: 9, 7: 14, 15: 59}
 BITS = 56
 BLOCKS = 4
 RADIUS = BLOCKS - 1
@@ -62,6 +63,13 @@ def fingerprints(hashes: Column, length: int, step: int) -> Column:
     return F.transform(windows, lambda w: F.struct(F.lit(length).alias("size"), w["start"].alias("start"), simhash(w["words"], length).alias("print")))
 
 
+def whole_sequences(hashes: Column, length: int) -> Column:
+    """A hash of the ``length`` words from every word on: array of (start, sequence)."""
+    last = F.size(hashes) - length
+    starts = F.when(last >= 0, F.sequence(F.lit(0), F.greatest(last, F.lit(0)))).otherwise(F.array().cast("array<int>"))
+    return F.transform(starts, lambda s: F.struct(s.alias("start"), F.xxhash64(F.slice(hashes, s + 1, length)).alias("sequence")))
+
+
 def with_blocks(prints: DataFrame) -> DataFrame:
     """One row for each 14-bit block of a fingerprint; ``block`` also tells its place and the window length."""
     parts = [F.shiftrightunsigned("print", BITS // BLOCKS * k).bitwiseAND(F.lit((1 << BITS // BLOCKS) - 1)) + (F.col("size") * BLOCKS + k) * 0x10000 for k in range(BLOCKS)]
@@ -94,32 +102,39 @@ def benchmark_matches(
     item_column: str = "item_id",
     item_text: str = "text",
     least_similarity: float = 0.8,
+    least_words: int = 1,
 ) -> DataFrame:
     """Documents that contain a benchmark item, one row for each such pair.
 
     Columns: the two id columns, ``similarity`` (of the item and the most similar
     passage of its length, on weighted five-word shingles) and ``first_word``, where that
-    passage begins.  Case and punctuation do not count.  Items of fewer than 13
-    words are not searched for, as ordinary text holds such phrases too.  NULL and
+    passage begins.  Case and punctuation do not count.  Items of fewer than ``least_words``
+    words are not searched for; ordinary text holds very short ones too.  NULL and
     empty texts match nothing; rows without an id are not reported; repeated ids are
     reported once.  Empty tables give no rows.
     """
     items = stored(
         benchmark.select(F.col(item_column).alias("item"), word_hashes(F.col(item_text)).alias("item_words"))
-        .where("item is not null").withColumn("n", F.size("item_words")).where(F.col("n") >= min(WINDOWS.values())),
+        .where("item is not null").withColumn("n", F.size("item_words")).where(F.col("n") >= max(least_words, 1)),
         "decontamination",
     )
     used = [(length, least, most) for (length, least), most in zip(WINDOWS.items(), [*list(WINDOWS.values())[1:], 1 << 30])]
     own = [F.when(F.col("n").between(least, most - 1), fingerprints(F.col("item_words"), length, 1)) for length, least, most in used]
     sought = with_blocks(items.select("item", "n", F.inline(F.coalesce(*own))))
     sought = small(stored(sought.select("block", "item", F.col("start").alias("at"), F.col("print").alias("item_print")), "decontamination"))
+    short = items.where(F.col("n") < min(WINDOWS.values()))
     sizes = items.agg(*[F.max(F.col("n").between(least, most - 1)).alias(f"w{length}") for length, least, most in used]).first()
 
     hashes = docs.where(F.col(id_column).isNotNull()).select(F.col(id_column).alias("doc"), word_hashes(F.col(text_column)).alias("words"))
     lengths = [length for length, _, _ in used if sizes[f"w{length}"]] or [min(WINDOWS)]
     prints = hashes.select("doc", F.inline(F.concat(*[fingerprints(F.col("words"), length, length) for length in lengths])))
     near = with_blocks(prints).join(sought, "block").where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-    found = stored(near.select("doc", "item", (F.col("start") - F.col("at")).alias("start")).distinct(), "decontamination")
+    near = near.select("doc", "item", (F.col("start") - F.col("at")).alias("start"))
+    counts = sorted(r["n"] for r in short.select("n").distinct().collect())  # at most eight numbers
+    if counts:
+        sequences = short.select("item", F.xxhash64("item_words").alias("sequence"))
+        near = near.union(hashes.select("doc", F.inline(F.concat(*[whole_sequences(F.col("words"), n) for n in counts]))).join(small(sequences), "sequence").select("doc", "item", "start"))
+    found = stored(near.distinct(), "decontamination")
 
     wanted = stored(found.join(small(items), "item").groupBy("doc").agg(F.collect_set(F.struct("item", "start", "n")).alias("places")), "decontamination")
     texts = docs.select(F.col(id_column).alias("doc"), F.col(text_column).alias("text")).join(small(wanted), "doc")

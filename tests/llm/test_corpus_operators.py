@@ -185,6 +185,18 @@ def test_benchmark_items_with_changed_words_are_found(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(d, d // 100) for d, _ in texts]
 
 
+def test_short_benchmark_items_are_found(spark):
+    """Made-up items of 2 to 13 words: copied whole, and the longest one also with its first word changed."""
+    rng = random.Random(12)
+    items = [(n, prose(rng, n)) for n in (2, 5, 8, 9, 12, 13)]
+    texts = [(100 * n + k, prose(rng, k) + " " + item + ". " + prose(rng, 20)) for n, item in items for k in range(20)]
+    texts += [(2_000 + k, prose(rng, k) + " changed " + items[-1][1].split(" ", 1)[1] + " " + prose(rng, 9)) for k in range(20)]
+    tables = spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    want = [(d, d // 100 if d < 2_000 else 13) for d, _ in texts]
+    assert sorted((r.doc_id, r.item_id) for r in benchmark_matches(*tables).collect()) == sorted(want)
+    assert {r.item_id for r in benchmark_matches(*tables, least_words=9).collect()} == {9, 12, 13}
+
+
 def test_benchmark_items_are_found_whatever_surrounds_them(spark, docs, empty):
     rng = random.Random(9)
     items = [(i, prose(rng, n)) for i, n in enumerate((14, 30, 45, 80, 200))] + [(9, "too short"), (10, None), (None, prose(rng, 30))]

@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _B = "_bucket"
+# Rows that a task sorts at a time when the number of tasks follows from the row count.
+TASK_ROWS = 250_000
 
 
 def key_columns(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
@@ -55,13 +57,15 @@ def previous_rows(
     instead, pass the descending order and a bucket that grows along it (for
     example the negated time bucket).  ``distinct=True`` first counts exactly
     repeated rows once, inside the (series, bucket) partitioning the window
-    needs, so the data is shuffled once for both.
+    needs, so the data is shuffled once for both; ``df`` is counted for it, so that
+    more rows make more tasks and not larger ones.
     """
     original = df.columns
     df, kcols = key_columns(df, keys)
     df = df.withColumn(_B, bucket)
     if distinct:
-        df = df.repartition(*kcols, _B).dropDuplicates([*original, *kcols, _B])
+        tasks = max(df.sparkSession.sparkContext.defaultParallelism, df.count() // TASK_ROWS + 1)
+        df = df.repartition(tasks, *kcols, _B).dropDuplicates([*original, *kcols, _B])
     w = Window.partitionBy(*kcols, _B).orderBy(*order)
     row = F.struct(*[F.col(f) for f in fields])
     main = df.withColumns(

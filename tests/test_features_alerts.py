@@ -11,7 +11,7 @@ from conftest import data_dir
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from plantpulse.operators import alerts, features
+from plantpulse.operators import alerts, features, sequence
 from plantpulse.operators.sequence import lag_of, previous_rows
 from plantpulse.plans import training
 from plantpulse.schemas import ANOMALY_SCORES
@@ -50,6 +50,26 @@ def test_previous_rows_equals_plain_lag_for_any_bucket(spark, bucket_seconds):
     assert_same_rows(spark_rows(got), spark_rows(want))
 
 
+def _made_up_scores(spark, machines):
+    """One hour of scores, every second one an alert, and each row stored twice."""
+    rows = [(T0 + dt.timedelta(seconds=i), f"m{i % machines}", "temperature", 1.0, 1.0, 0.9 if i // machines % 2 else 0.1, i) for i in range(3600)]
+    return spark.createDataFrame(rows * 2, ANOMALY_SCORES).select(*alerts.SCORE_COLUMNS)
+
+
+def test_one_hour_of_all_machines_is_shared_by_tasks(spark):
+    found = alerts.onsets(_made_up_scores(spark, 1), distinct=True)
+    sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1800 and max(sizes) < 900
+
+
+def test_more_scores_make_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sequence, "TASK_ROWS", 100)
+    scores = _made_up_scores(spark, 40)
+    prev = previous_rows(scores, alerts.SERIES, alerts.series_order(), ["score"], 1, sequence.hour_bucket(F.col("ts")), distinct=True)
+    sizes = [r["count"] for r in prev.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3600 and max(sizes) <= 450
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_training_features_and_lookahead_against_pandas(spark, scale):
     t = pq.read_table(f"{data_dir(scale)}/training_readings.parquet").to_pandas().drop_duplicates()

@@ -21,6 +21,14 @@ def test_restart_from_checkpoint_writes_each_reading_once(spark):
     assert_same_rows(spark_rows(jobs.resume_after_restart(spark, root)), spark_rows(telemetry.valid_readings(spark, root)))
 
 
+def test_replayed_archive_has_files_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(jobs, "FILE_ROWS", 1_000)
+    messages = spark.read.parquet(f"{data_dir(ROOT)}/sensor_messages.parquet")
+    folder, files = jobs.stage_slices(spark, messages, 4)
+    sizes = [r["count"] for r in spark.read.parquet(f"{folder}/sensor_messages.parquet").groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == messages.count() and max(sizes) <= 2_000 and 1 < files <= jobs.MOST_FILES
+
+
 def test_stream_kpis_equal_closed_batch_windows(spark):
     root = data_dir(ROOT)
     last = telemetry.clean(spark, root).agg(F.max("ts")).collect()[0][0]

@@ -18,7 +18,7 @@ from plantpulse.llm.line_quality import quality_scores
 from plantpulse.llm.line_rules import retention
 from plantpulse.llm.near_duplicates import near_duplicate_groups
 from plantpulse.llm.packing import pack_documents
-from plantpulse.llm.personal_data import passes_luhn, personal_spans, redacted
+from plantpulse.llm.personal_data import candidate_formats, fitted_finder, passes_luhn, personal_spans, proposals, redacted, rounded_formats
 from plantpulse.llm.pretokens import split_points
 from plantpulse.llm.repeated_passages import ranges_of, without_repeats
 from plantpulse.llm.revisits import canonical_url, resolve_revisits
@@ -311,3 +311,13 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert {r.outcome for r in resolve_revisits(table).where("record_id = 9").collect()} == {"missing"}
     assert resolve_revisits(table.limit(0)).count() == 0
     assert spark.range(1).select(canonical_url(F.lit("HTTP://www.A.org:80/b/?ref=1&q=2#z"))).first()[0] == "a.org/b?q=2"
+
+
+def test_candidates_of_all_texts_are_learned_from(spark):
+    # made-up numbers; every text is long, and half of the numbers are no cards
+    texts = ["word " * 4_500 + f"card {4_000_000_000_000_000 + 7 * i} or {i % 200 + 60}.1.2.{i % 9}" for i in range(120)]
+    table = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    formats = candidate_formats(table)
+    total = sum(len(proposals(t)) for t in texts)
+    assert sum(r.times for r in formats.collect()) == sum(r.times for r in rounded_formats(formats, 1).collect()) == total > 0
+    assert fitted_finder(table).trees is not None

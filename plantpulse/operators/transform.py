@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from plantpulse.functions.display import round_half_up, shortest_decimal
 from plantpulse.functions.jsontext import json_string
@@ -36,14 +39,15 @@ def with_alpha(readings: DataFrame, registry: DataFrame) -> DataFrame:
     return j.withColumn("alpha", alpha).drop("alpha_temp", "alpha_vib")
 
 
-def _recurrence(values: np.ndarray, alpha: np.ndarray, start: float) -> np.ndarray:
-    out = np.empty(len(values))
-    s = start
-    for i in range(len(values)):
-        a = alpha[i]
-        s = (1.0 - a) * s + a * values[i]
-        out[i] = s
-    return out
+def _first_rows(batch: pa.RecordBatch, keys: list[str], before: tuple | None) -> tuple[np.ndarray, tuple]:
+    """Which rows of a sorted batch begin a group of equal ``keys``, and the keys of its last row; ``before`` are those of the batch before."""
+    columns = [batch.column(k) for k in keys]
+    n = batch.num_rows
+    first = np.zeros(n, bool)
+    first[0] = before != tuple(c[0].as_py() for c in columns)
+    for c in columns:
+        first[1:] |= pc.not_equal(c.slice(1), c.slice(0, n - 1)).to_numpy(zero_copy_only=False).astype(bool)
+    return first, tuple(c[n - 1].as_py() for c in columns)
 
 
 def smooth_series(readings: DataFrame, order: list[str], bucket_seconds: int = 6 * 3600) -> DataFrame:
@@ -53,50 +57,81 @@ def smooth_series(readings: DataFrame, order: list[str], bucket_seconds: int = 6
     recurrence is affine, so each (series, bucket) group is reduced to its
     effect ``s_out = (1 - a)^m * s_in + L``; a pass over the small table of
     buckets chains those effects per series, and a last pass replays each
-    bucket exactly from its incoming state.  No task ever holds more than one
-    series-bucket (six hours by default: about 11,000 rows at one reading per
-    two seconds).
-    Needs columns ``value``, ``alpha`` and the ``order`` columns.
+    bucket exactly from its incoming state.  A series is spread by bucket (six
+    hours by default: about 11,000 rows at one reading per two seconds).  Every
+    pass streams over sorted rows, many groups to a batch, and holds one batch at a time.
+    Needs columns ``value``, ``alpha`` and the ``order`` columns; ``ts`` and ``value`` are not NULL.
     """
     df, kcols = key_columns(readings, ["machine_id", "sensor_type"])
     df = df.withColumn("_b", F.floor(F.unix_micros(F.col("ts")) / F.lit(bucket_seconds * 1_000_000)))
     part = [*kcols, "_b"]
-
-    def effect(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="mergesort")
-        v = pdf["value"].to_numpy(float)
-        a = pdf["alpha"].to_numpy(float)
-        local = _recurrence(v, a, 0.0)[-1]
-        decay = float(np.prod(1.0 - a))
-        head = pdf.iloc[0]
-        return pd.DataFrame(
-            {**{k: [head[k]] for k in part}, "_decay": [decay], "_local": [local], "_first": [float(v[0])]}
-        )
-
-    eff_schema = ", ".join(f"{k} {t}" for k, t in df.select(*part).dtypes) + ", _decay double, _local double, _first double"
-    effects = df.select(*part, *order, "value", "alpha").groupBy(*part).applyInPandas(effect, eff_schema)
-
-    def chain(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_b")
-        s = float(pdf["_first"].iloc[0])
-        starts = []
-        for d, loc in zip(pdf["_decay"].to_numpy(float), pdf["_local"].to_numpy(float)):
-            starts.append(s)
-            s = d * s + loc
-        return pdf[part].assign(_start=starts)
-
-    start_schema = ", ".join(f"{k} {t}" for k, t in df.select(*part).dtypes) + ", _start double"
-    starts = effects.groupBy(*kcols).applyInPandas(chain, start_schema)
-    joined = df.join(starts, part, "left")
-    out_schema = ", ".join(f"`{n}` {t}" for n, t in joined.dtypes) + ", smoothed double"
-
-    def replay(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="mergesort")
-        s0 = float(pdf["_start"].iloc[0])
-        return pdf.assign(smoothed=_recurrence(pdf["value"].to_numpy(float), pdf["alpha"].to_numpy(float), s0))
-
-    smoothed = joined.groupBy(*part).applyInPandas(replay, out_schema)
-    return smoothed.drop(*kcols, "_b", "_start")
+    key_schema = ", ".join(f"{k} {t}" for k, t in df.select(*part).dtypes)
+
+    def effects_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before, decay, local, head = None, 1.0, 0.0, 0.0
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            last = before
+            first, before = _first_rows(batch, part, last)
+            rows = []  # the groups that end in this batch: last row's place, decay, local, first value
+            for i, (new, v, a) in enumerate(zip(first.tolist(), batch.column("value").to_pylist(), batch.column("alpha").to_pylist())):
+                if new:
+                    if i or last is not None:
+                        rows.append((i - 1, decay, local, head))
+                    decay, local, head = 1.0, 0.0, v
+                decay *= 1.0 - a
+                local = (1.0 - a) * local + a * v
+            if rows:
+                yield _effects(batch, last, rows)
+        if before is not None:
+            yield _effects(None, before, [(-1, decay, local, head)])
+
+    def _effects(batch: pa.RecordBatch | None, last: tuple | None, rows: list[tuple]) -> pa.RecordBatch:
+        places = [r[0] for r in rows]
+        keys = []
+        for j, (k, t) in enumerate(zip(part, key_types)):
+            inside = batch.column(k).take(pa.array([p for p in places if p >= 0], pa.int64())).to_pylist() if batch is not None else []
+            keys.append(pa.array(([last[j]] if places[0] < 0 else []) + inside, t))
+        return pa.RecordBatch.from_arrays([*keys, *(pa.array([r[c] for r in rows], pa.float64()) for c in (1, 2, 3))], names=[*part, "_decay", "_local", "_first"])
+
+    key_types = [{"boolean": pa.bool_(), "string": pa.string(), "bigint": pa.int64()}[t] for _, t in df.select(*part).dtypes]
+    placed = df.select(*part, *order, "value", "alpha").repartition(*part).sortWithinPartitions(*part, *order)
+    effects = placed.select(*part, "value", "alpha").mapInArrow(effects_of, key_schema + ", _decay double, _local double, _first double")
+
+    def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before, s = None, 0.0
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            first, before = _first_rows(batch, kcols, before)
+            starts = []
+            for new, decay, local, head in zip(first.tolist(), *(batch.column(c).to_pylist() for c in ("_decay", "_local", "_first"))):
+                s = head if new else s
+                starts.append(s)
+                s = decay * s + local
+            yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in part), pa.array(starts, pa.float64())], names=[*part, "_start"])
+
+    starts = effects.repartition(*kcols).sortWithinPartitions(*part).mapInArrow(chain, key_schema + ", _start double")
+    # Each bucket's start goes ahead of its rows, as one more row of the same shuffle.
+    led = df.unionByName(starts, allowMissingColumns=True).repartition(*part)
+    led = led.sortWithinPartitions(*part, F.col("_start").isNull(), *order)
+    columns = readings.columns
+
+    def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        s = 0.0
+        for batch in batches:
+            smoothed = []
+            for start, v, a in zip(*(batch.column(c).to_pylist() for c in ("_start", "value", "alpha"))):
+                if start is None:
+                    s = (1.0 - a) * s + a * v
+                    smoothed.append(s)
+                else:
+                    s = start
+            rows = batch.filter(pc.is_null(batch.column("_start")))
+            yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in columns), pa.array(smoothed, pa.float64())], names=[*columns, "smoothed"])
+
+    return led.mapInArrow(replay, T.StructType([*readings.schema.fields, T.StructField("smoothed", T.DoubleType())]))
 
 
 def clamp_readings(decoded: DataFrame, limits: dict | None = None) -> DataFrame:

@@ -27,6 +27,11 @@ _B = "_bucket"
 TASK_ROWS = 250_000
 
 
+def sort_tasks(df: DataFrame) -> int:
+    """Tasks that sort about ``TASK_ROWS`` rows of ``df`` each; counts the rows."""
+    return max(df.sparkSession.sparkContext.defaultParallelism, df.count() // TASK_ROWS + 1)
+
+
 def key_columns(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
     """Null-safe, non-null internal key columns: (is-null flag, value or default) per key."""
     cols: dict[str, Column] = {}
@@ -49,6 +54,7 @@ def previous_rows(
     bucket: Column,
     out: str = "_prev",
     distinct: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add ``out``: the up-to-``n`` rows before each row in its series, oldest first.
 
@@ -57,14 +63,14 @@ def previous_rows(
     instead, pass the descending order and a bucket that grows along it (for
     example the negated time bucket).  ``distinct=True`` first counts exactly
     repeated rows once, inside the (series, bucket) partitioning the window
-    needs, so the data is shuffled once for both; ``df`` is counted for it, so that
-    more rows make more tasks and not larger ones.
+    needs, so the data is shuffled once for both.  It takes ``tasks`` tasks, by default
+    :func:`sort_tasks` of ``df``, so that more rows make more tasks and not larger ones.
     """
     original = df.columns
     df, kcols = key_columns(df, keys)
     df = df.withColumn(_B, bucket)
     if distinct:
-        tasks = max(df.sparkSession.sparkContext.defaultParallelism, df.count() // TASK_ROWS + 1)
+        tasks = tasks or sort_tasks(df)
         df = df.repartition(tasks, *kcols, _B).dropDuplicates([*original, *kcols, _B])
     w = Window.partitionBy(*kcols, _B).orderBy(*order)
     row = F.struct(*[F.col(f) for f in fields])
@@ -114,16 +120,19 @@ def running_max_before(df: DataFrame, order: Sequence[Column], value: str, bucke
 
 
 def last_marker_at_or_before(
-    df: DataFrame, keys: Sequence[str], order: Sequence[Column], marker: str, bucket: Column, out: str
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column], marker: str, bucket: Column, out: str, tasks: int | None = None
 ) -> DataFrame:
     """Add ``out``: the latest non-NULL ``marker`` at or before each row in its series.
 
     Markers must increase along the series order (for example the start time of
     a run).  Buckets are combined like :func:`running_max_before`, per series.
+    ``tasks`` sets how many tasks share the rows.
     """
     df, kcols = key_columns(df, keys)
     df = df.withColumn(_B, bucket)
     part = [*kcols, _B]
+    if tasks:
+        df = df.repartition(tasks, *part)
     w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     per_bucket = df.groupBy(*part).agg(F.max(marker).alias("_bmax"))
     before = per_bucket.select(

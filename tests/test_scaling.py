@@ -17,6 +17,18 @@ def plan(df) -> str:
     return out.getvalue()
 
 
+def test_alert_rows_of_episodes_follow_the_row_count(spark, monkeypatch):
+    """Placing alert rows in their episodes takes as many tasks as sorting the scores."""
+    monkeypatch.setattr("plantpulse.operators.sequence.TASK_ROWS", 10)
+    scores = spark.range(970).select(
+        F.timestamp_seconds(F.col("id") * 600).alias("ts"), F.lit("m").alias("machine_id"), F.lit("vibration").alias("sensor_type"),
+        F.lit(1.0).alias("value"), F.lit(1.0).alias("prediction"), F.when(F.col("id") % 10 < 7, 0.9).otherwise(0.1).alias("score"), F.lit(1).cast("long").alias("batch_id"),
+    )
+    found = alerts.episodes(scores, distinct=True)
+    assert plan(found).count(", 98), REPARTITION_BY_NUM") >= 3  # both branches of the window, and the placing
+    assert [tuple(r) for r in found.groupBy("rows").count().collect()] == [(7, 97)]
+
+
 def test_smoothing_of_interleaved_series(spark):
     """Series that share tasks and Arrow batches do not mix, whatever join Spark would choose."""
     rows = spark.range(3000).select(

@@ -55,14 +55,15 @@ def dropped_by_span(readings: DataFrame, newest: DataFrame, delay_seconds: int =
     """Readings whose KPI window was closed before their span of arrivals began.
 
     A span's watermark is the newest time of all earlier spans, minus the delay.  There is
-    one row for each span, so the watermarks are few however many readings there are.
+    one row for each span, so the watermarks are few however many readings there are, and
+    are sent to the readings: gathering a whole span of readings would fill one task.
     """
     earlier = Window.orderBy("batch_start").rowsBetween(Window.unboundedPreceding, -1)
     watermark = F.max("newest").over(earlier) - F.make_dt_interval(secs=F.lit(delay_seconds))
     spans = newest.groupBy("batch_start").agg(F.max("newest").alias("newest")).select("batch_start", watermark.alias("watermark"))
     window_end = floor_time(F.col("ts"), width_seconds) + F.make_dt_interval(secs=F.lit(width_seconds))
     return (
-        readings.join(spans, "batch_start")
+        readings.join(F.broadcast(spans), "batch_start")
         .filter(window_end <= F.col("watermark"))
         .select("msg_partition", "msg_offset", "batch_start", "machine_id", "sensor_type", "ts", "arrival_ts", "watermark")
     )

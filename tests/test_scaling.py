@@ -17,6 +17,21 @@ def plan(df) -> str:
     return out.getvalue()
 
 
+def test_spans_are_sent_to_the_readings(spark):
+    """A span of arrivals never gathers in one task, even where Spark would not broadcast by itself."""
+    readings = spark.range(10).select(
+        F.lit(0).alias("msg_partition"), F.col("id").alias("msg_offset"), F.lit("m").alias("machine_id"),
+        F.lit("vibration").alias("sensor_type"), F.timestamp_seconds("id").alias("ts"), F.timestamp_seconds(F.col("id") * 3600).alias("arrival_ts"),
+    )
+    spanned = quality.with_span(readings, 6)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "SortMergeJoin" not in plan(quality.dropped_by_span(spanned, quality.newest_by_span(spanned)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_alert_rows_of_episodes_follow_the_row_count(spark, monkeypatch):
     """Placing alert rows in their episodes takes as many tasks as sorting the scores."""
     monkeypatch.setattr("plantpulse.operators.sequence.TASK_ROWS", 10)

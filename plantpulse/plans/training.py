@@ -271,13 +271,15 @@ def retrain_recent(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
     (open ones last until the newest reading) and 0 otherwise; the intervals
     are swept per machine, so a busy machine is never paired reading by interval.
     """
-    r = clean(spark, root).filter(F.col("ts").isNotNull() & F.col("machine_id").isNotNull())
+    timed = clean(spark, root).filter(F.col("ts").isNotNull() & F.col("machine_id").isNotNull())
+    r = write_snapshot(timed, spark, "timed_readings")  # decoded once for all that follows
     as_of = r.agg(F.max("ts")).scalar()
     recent = r.filter(F.col("ts") > as_of - F.expr(f"INTERVAL {days} DAYS"))
     log = read_table(spark, root, "maintenance_log")
     labelled = quality.inside_interventions(recent, log, as_of).withColumn(
         "label", F.col("in_intervention").cast("bigint")
     )
+    labelled = write_snapshot(labelled, spark, "labelled_readings")
     lagged = feat.add_lags(labelled, feat.SERIES, [F.col(c).asc() for c in feat.READING_ORDER])
     rows = _fixed(lagged.withColumns({
         "slope_1": F.col("value") - F.col("lag_1"),

@@ -214,7 +214,7 @@ def confusion_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def evaluate_saved_model(spark: SparkSession, root: str) -> DataFrame:
     """Exact AUC of the saved model on live readings, labelled by their machine's recorded state, for each sensor type."""
-    scored = _scored(spark, root, trained_model(spark, root))
+    scored = write_snapshot(_scored(spark, root, trained_model(spark, root)), spark, "evaluated_scores")
     states = quality.logged_states(read_table(spark, root, "state_log"))
     labelled = transform.label_readings(quality.readings_with_state(scored, states), F.col("state"))
     return mdl.auc_by_group(labelled.filter(F.col("label").isNotNull()), "sensor_type")
@@ -226,7 +226,8 @@ def feature_importances(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _scored(spark: SparkSession, root: str, model: PipelineModel) -> DataFrame:
-    return mdl.score(model, feat.series_features(clean(spark, root))).select(
+    readings = write_snapshot(clean(spark, root), spark, "scored_readings")  # the features read them twice
+    return mdl.score(model, feat.series_features(readings)).select(
         "msg_partition", "msg_offset", "ts", "machine_id", "sensor_type", "value", "prediction", "score"
     )
 

@@ -36,3 +36,8 @@ def seen_by(monkeypatch, module, name: str, job) -> str:
 
 def test_retraining_decodes_messages_once(spark, root, monkeypatch):
     assert "from_json" not in seen_by(monkeypatch, training.quality, "inside_interventions", lambda: training.retrain_recent(spark, root))
+
+
+def test_scoring_decodes_messages_once(spark, root, monkeypatch):
+    monkeypatch.setattr(training.mdl, "score", lambda model, rows: rows.withColumns({"prediction": F.lit(0.0), "score": F.lit(0.0)}))
+    assert "from_json" not in plan(training._scored(spark, root, None))

@@ -185,7 +185,7 @@ def trained_model(spark: SparkSession, root: str) -> PipelineModel:
 
 
 def _time_split(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    f = _fixed(mdl.split_by_time(feat.training_features(_training(spark, root))))
+    f = _fixed(mdl.split_by_time(_fixed(feat.training_features(_training(spark, root)))))  # the cut reads the features several times
     return f.filter(F.col("split") == "train"), f.filter(F.col("split") == "test")
 
 

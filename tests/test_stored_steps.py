@@ -41,3 +41,7 @@ def test_retraining_decodes_messages_once(spark, root, monkeypatch):
 def test_scoring_decodes_messages_once(spark, root, monkeypatch):
     monkeypatch.setattr(training.mdl, "score", lambda model, rows: rows.withColumns({"prediction": F.lit(0.0), "score": F.lit(0.0)}))
     assert "from_json" not in plan(training._scored(spark, root, None))
+
+
+def test_time_split_builds_features_once(spark, root, monkeypatch):
+    assert "Window" not in seen_by(monkeypatch, training.mdl, "split_by_time", lambda: training.tune_model(spark, root))

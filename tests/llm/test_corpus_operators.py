@@ -10,13 +10,14 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from plantpulse.llm.components import connected_components
 from plantpulse.llm.crf import ChainCRF
 from plantpulse.llm.decontamination import benchmark_matches
 from plantpulse.llm.line_quality import quality_scores
 from plantpulse.llm.line_rules import retention
-from plantpulse.llm.near_duplicates import near_duplicate_groups
+from plantpulse.llm.near_duplicates import near_duplicate_groups, node_sets, pairs_apart
 from plantpulse.llm.packing import pack_documents
 from plantpulse.llm.personal_data import candidate_formats, fitted_finder, passes_luhn, personal_spans, proposals, redacted, rounded_formats
 from plantpulse.llm.pretokens import split_points
@@ -126,6 +127,23 @@ def test_near_duplicates_among_texts_of_one_template(spark):
     assert got == {i: i // 2 * 2 for i in range(1_000)}
 
 
+def test_texts_just_below_the_threshold_are_not_paired(spark):
+    """Made-up texts of one template, each without 6 of its 150 words: many lack a word in common, few reach 0.85."""
+    rng = random.Random(8)
+    template, texts = [f"w{i}" for i in range(150)], []
+    for _ in range(300):
+        lacking = set(rng.sample(range(150), 6))
+        texts.append(" ".join(w for i, w in enumerate(template) if i not in lacking))
+    sets = node_sets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "doc_id", "text", 3).localCheckpoint()
+    members = {r.node: set(r.shingles) for r in sets.collect()}
+    near = {(a, b) for a, b in itertools.combinations(sorted(members), 2) if 100 * len(members[a] & members[b]) >= 85 * len(members[a] | members[b])}
+    alone = sets.select("node", F.lit(1).alias("key"))
+    groups = spark.createDataFrame([], "node long, component long")
+    got = [tuple(sorted(r)) for r in pairs_apart(alone, groups, sets, 85).collect()]
+    assert near <= set(got)
+    assert len(set(got)) < len(near) + 300
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(1, i) for i in range(2, 60)] + [(7, 7), (None, 3), (1, 2)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}

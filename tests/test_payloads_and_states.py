@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from plantpulse.functions import jsontext
 from plantpulse.operators import features as feat
 from plantpulse.operators import ingest, model, quality, transform
 
@@ -39,6 +40,28 @@ def test_payload_is_one_json_value_and_fields_are_its_own(spark):
     assert [(r["_shape"], r["value"]) for r in got] == [(shape, value) for _, shape, value in PAYLOADS]
 
 
+# Texts at the border of what counts as plain, made up for this test; True where one pass reads them.
+BORDER = [
+    (GOOD + "}", True), (GOOD + ' , "msg_id" : null }\n', True), (GOOD.replace("1.5", "-0.5") + "}", True),
+    (GOOD.replace("1.5", '"1.5"') + "}", True), (GOOD.replace("1.5", "true") + "}", True), ('{"machine_id": "", "valeur": 7}', True),
+    (GOOD.replace('"m"', '"valeur"') + ', "note": "machine_id"}', True), (GOOD.replace("1.5", "-0") + "}", False),
+    (GOOD + ', "valeur": 2}', False), (GOOD + r', "note": "\n"}', False), (GOOD.replace("1.5", "NaN") + "}", False),
+    (GOOD.replace("1.5", "01.5") + "}", False), (GOOD.replace("1.5", "1.") + "}", False), (GOOD + ",}", False), (GOOD + "}}", False),
+    (GOOD + ', "note": "\t"}', False), ("{}", False), ("\x01a\x01b", False), (GOOD + ', "note": {}}', False),
+]
+
+
+def test_plain_payloads_are_read_as_by_the_full_parse(spark, monkeypatch):
+    rows = [(i, bytearray(p.encode())) for i, (p, _) in enumerate(BORDER)]
+    table = spark.createDataFrame(rows, "i int, payload binary")
+    text, keys = F.col("payload").cast("string"), ["machine_id", "valeur", "timestamp", "type_capteur"]
+    found = table.select("i", text.alias("text"), jsontext.plain_values(text, keys).alias("values")).orderBy("i")
+    assert [r[0] for r in found.select(jsontext.is_plain(F.col("text"), F.col("values"))).collect()] == [plain for _, plain in BORDER]
+    quick = ingest.with_decoded(table).orderBy("i").collect()
+    monkeypatch.setattr(ingest, "is_plain", lambda text, values: F.lit(False))
+    assert list(map(str, quick)) == list(map(str, ingest.with_decoded(table).orderBy("i").collect()))
+
+
 def test_status_fields_are_its_own(spark):
     payloads = ['{"machine_id": "m", "state": "online", "last": {"state": 1}}', '{"machine_id": "a:[", "state": "off", "state": ["on"]}', '{"last": {"state": "on"}}']
     rows = [(0, i, "plant1/m/status", bytearray(p.encode()), None) for i, p in enumerate(payloads)]

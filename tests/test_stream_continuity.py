@@ -87,6 +87,13 @@ def test_lags_continue_over_batches():
     assert many[7][[f"lag_{k}" for k in range(1, 6)]].values.tolist() == [[6.0, 5.0, 4.0, 3.0, 2.0]]
 
 
+def test_lags_come_in_few_rows():
+    values = [float(v) for v in range(150)]
+    got = run(st.packed(st.lag_features(5, ["t"]), ["machine_id"]), {"machine_id": ["m1"] * 150, "t": values, "value": values})[0]
+    assert got["machine_id"].tolist() == ["m1"] * 3 and [len(v) for v in got["value"]] == [64, 64, 22]
+    assert [v for part in got["lag_1"] for v in part] == [0.0, *values[:-1]]
+
+
 def test_alarms_and_onsets_continue_over_batches():
     high = {"t": [1.0, 2.0], "score": [0.9, 0.9]}
     alarms = run(st.m_of_n(3, 5, 0.7, ["t"]), high, {"t": [0.5], "score": [0.9]}, {"t": [3.0, 4.0, 5.0], "score": [0.9, 0.1, 0.1]})
